@@ -14,19 +14,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str =
     Spark plans ``<=>`` keys as ordinary hash/sort-merge join keys, so this is
     still a shuffle or broadcast equi-join, not a nested loop.
     """
-    renamed = right
-    for c in on:
-        renamed = renamed.withColumnRenamed(c, f"__r_{c}")
+    from pyspark.sql import functions as F
+
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in on else F.col(c) for c in right.columns])
     cond = None
     for c in on:
         e = left[c].eqNullSafe(renamed[f"__r_{c}"])
         cond = e if cond is None else cond & e
     out = left.join(renamed, cond, how)
-    if how in ("right", "right_outer", "full", "full_outer", "outer"):
-        from pyspark.sql import functions as F
-        for c in on:
-            out = out.withColumn(c, F.coalesce(left[c], renamed[f"__r_{c}"]))
-    return out.drop(*[f"__r_{c}" for c in on])
+    full = how in ("right", "right_outer", "full", "full_outer", "outer")
+    cols = []
+    for c in out.columns:
+        if c.startswith("__r_"):
+            continue
+        if full and c in on:
+            cols.append(F.coalesce(left[c], renamed[f"__r_{c}"]).alias(c))
+        else:
+            cols.append(left[c] if c in left.columns else renamed[c])
+    return out.select(*cols)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

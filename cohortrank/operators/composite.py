@@ -37,30 +37,36 @@ def stream_composites(candidates: DataFrame, stats: DataFrame, rules: Rules) ->
 
     ``candidates`` is ``candidate_marks``; ``stats`` is ``subject_stats``.
     ``has_result`` marks students of a final stream; the others get NULL slots
-    and a NULL composite.
-    Output keeps the student columns plus ``stream``, ``slotN_subject``,
-    ``subjectN`` (label), ``subjectN_total``, ``subjectN_z``, ``subjectN_result``
-    and ``zscore``.
+    and a NULL composite.  Output keeps the student columns plus ``stream``,
+    ``slotN_subject``, ``subjectN`` (label), ``subjectN_total``, ``subjectN_z``,
+    ``subjectN_result`` and ``zscore``.
     """
-    df = candidates.withColumn("stream", F.col("subject_group_id")).withColumn(
-        "has_result", F.coalesce(F.col("stream").isin(rules.final_streams), F.lit(False)))
+    has_result = F.coalesce(F.col("subject_group_id").isin(rules.final_streams), F.lit(False))
+    df = candidates.select(
+        "*", F.col("subject_group_id").alias("stream"), has_result.alias("has_result"),
+        *[F.when(has_result, stream_slot_subject(F.col("subject_group_id"), n, rules)).alias(f"slot{n}_subject")
+          for n in SLOTS])
     for n in SLOTS:
         s = stats.select(F.col("subject").alias(f"_s{n}"), F.col("mean").alias(f"_m{n}"),
                          F.col("sd").alias(f"_d{n}"))
-        subj = f"slot{n}_subject"
-        df = df.withColumn(subj, F.when(F.col("has_result"), stream_slot_subject(F.col("stream"), n, rules)))
-        df = df.join(F.broadcast(s), F.col(subj) == F.col(f"_s{n}"), "left")
-        total = subject_total(F.col(f"subject{n}_part1"), F.col(f"subject{n}_part2"))
-        df = df.withColumn(f"subject{n}_total", F.when(F.col(subj).isNotNull(), total))
-        df = df.withColumn(f"subject{n}_z", zscore(F.col(f"subject{n}_total"), F.col(f"_m{n}"), F.col(f"_d{n}")))
-        df = df.withColumn(f"subject{n}", subject_label(F.col(subj), rules))
-        df = df.withColumn(f"subject{n}_result", grade_by_marks(F.col(subj), F.col(f"subject{n}_total"), rules))
-        df = df.drop(f"_s{n}", f"_m{n}", f"_d{n}")
+        df = df.join(F.broadcast(s), F.col(f"slot{n}_subject") == F.col(f"_s{n}"), "left")
+    per_slot = []
+    for n in SLOTS:
+        subj = F.col(f"slot{n}_subject")
+        total = F.when(subj.isNotNull(), subject_total(F.col(f"subject{n}_part1"), F.col(f"subject{n}_part2")))
+        per_slot += [
+            total.alias(f"subject{n}_total"),
+            zscore(total, F.col(f"_m{n}"), F.col(f"_d{n}")).alias(f"subject{n}_z"),
+            subject_label(subj, rules).alias(f"subject{n}"),
+            grade_by_marks(subj, total, rules).alias(f"subject{n}_result"),
+        ]
+    keep = [c for c in df.columns if not c.startswith(("_s", "_m", "_d"))]
+    df = df.select(*keep, *per_slot)
     # Unused slots add an exact 0.0 so the used z-scores are summed in slot order.
     terms = [F.when(F.col(f"slot{n}_subject").isNull(), F.lit(0.0)).otherwise(F.col(f"subject{n}_z"))
              for n in SLOTS]
     used = sum(F.col(f"slot{n}_subject").isNotNull().cast("int") for n in SLOTS)
-    return df.withColumn("zscore", F.when(used > 0, ((terms[0] + terms[1]) + terms[2]) / used))
+    return df.select("*", F.when(used > 0, ((terms[0] + terms[1]) + terms[2]) / used).alias("zscore"))
 
 
 def stream_zscores(composites: DataFrame) -> DataFrame:
