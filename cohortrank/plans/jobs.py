@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortrank.operators import composite, feed, marks as marks_ops, reports, scoring
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
-from cohortrank.sources import tables as tables_mod
+from cohortrank.sources import sql_dump, tables as tables_mod
 from cohortrank.sources.tables import Tables
 
 
@@ -262,3 +262,17 @@ def feed_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_centre_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.approx_centre_candidates(Tables(spark, tables_dir).mark_entries)
+
+
+# ---- registry dumps ------------------------------------------------------
+
+
+def load_sql_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sql_dump.load_sql_dump(Tables(spark, tables_dir).dump_lines)
+
+
+def merge_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    merged, _ = sql_dump.merge_rows(t.students, sql_dump.parse_dump(t.dump_lines), "tbl_students",
+                                    tables_mod.STUDENTS)
+    return merged
