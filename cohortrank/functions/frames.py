@@ -42,7 +42,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        # A single-machine session without a shared folder gets a private one.
+        import tempfile
+        d = tempfile.mkdtemp(prefix="cohortrank-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 

@@ -457,3 +457,177 @@ SELECT sj.subject, q.grade,
                                ORDER BY m LIMIT 1) / n.n END AS share
 FROM subjects sj CROSS JOIN q JOIN n ON n.subject = sj.subject
 """
+
+
+def _namespaced(sql: str, prefix: str, names: list[str]) -> str:
+    """Prefix CTE names outside string literals, to use one CTE chain twice in a query."""
+    import re
+
+    parts = sql.split("'")
+    for i in range(0, len(parts), 2):
+        for n in names:
+            parts[i] = re.sub(rf"\b{n}\b", prefix + n, parts[i])
+    return "'".join(parts)
+
+
+_CTE_NAMES = ["mk_rows", "mk_keys", "usable", "cand", "cohort_map", "subjects", "cohorts0", "cohorts",
+              "stats0", "stats", "zs", "streams", "comp0", "comp", "rk", "final", "report_districts"]
+
+_PAPER_LIST = [(s, p) for s in (1, 2, 3) for p in (1, 2)]
+
+# Considered feed entries, the winning entry per paper, and the merged marks table.
+APPLIED_CTES = """
+WITH a_rows AS (SELECT DISTINCT * FROM marks),
+a_keys AS (SELECT index_no, count(*) AS versions FROM a_rows GROUP BY index_no),
+a_usable AS (
+  SELECT r.* FROM a_rows r JOIN a_keys k ON k.index_no = r.index_no
+  WHERE k.versions = 1 AND r.index_no IN (SELECT index_no FROM students)),
+a_ent AS (
+  SELECT DISTINCT * FROM mark_entries
+  WHERE entered_at IS NOT NULL AND slot BETWEEN 1 AND 3 AND part BETWEEN 1 AND 2
+    AND index_no IN (SELECT index_no FROM students)
+    AND index_no NOT IN (SELECT index_no FROM a_keys WHERE versions > 1)),
+a_win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY index_no, slot, part ORDER BY entered_at DESC, entry_id DESC) AS rn
+    FROM a_ent) WHERE rn = 1),
+a_all_keys AS (SELECT index_no FROM a_usable UNION SELECT index_no FROM a_win),
+applied AS (
+  SELECT k.index_no,
+""" + ",\n".join(
+    f"    CASE WHEN w{s}{p}.index_no IS NOT NULL THEN w{s}{p}.mark ELSE u.subject{s}_part{p} END AS subject{s}_part{p}"
+    for s, p in _PAPER_LIST) + ",\n" + ",\n".join(
+    f"    CASE WHEN w{s}{p}.index_no IS NOT NULL THEN w{s}{p}.entered_at ELSE u.sub{s}_p{p}_datetime END"
+    f" AS sub{s}_p{p}_datetime" for s, p in _PAPER_LIST) + ",\n" + ",\n".join(
+    f"    w{s}{p}.index_no IS NOT NULL AS keyed_s{s}_p{p}" for s, p in _PAPER_LIST) + """
+  FROM a_all_keys k LEFT JOIN a_usable u ON u.index_no = k.index_no
+""" + "\n".join(
+    f"  LEFT JOIN a_win w{s}{p} ON w{s}{p}.index_no = k.index_no AND w{s}{p}.slot = {s} AND w{s}{p}.part = {p}"
+    for s, p in _PAPER_LIST) + ")"
+
+_APPLIED_COLS = ", ".join(["index_no"] + [f"subject{s}_part{p}" for s, p in _PAPER_LIST]
+                          + [f"sub{s}_p{p}_datetime" for s, p in _PAPER_LIST])
+
+APPLY_MARK_ENTRIES_SQL = APPLIED_CTES + f"\nSELECT {_APPLIED_COLS} FROM applied"
+
+STREAM_APPLY_MARK_ENTRIES_SQL = APPLY_MARK_ENTRIES_SQL
+
+
+def _corrected_ctes() -> str:
+    body = _namespaced(scoring_ctes(marks=f"(SELECT {_APPLIED_COLS} FROM applied)"), "new_", _CTE_NAMES)
+    return APPLIED_CTES + ",\n" + body.strip()[len("WITH"):]
+
+
+CORRECTED_FINAL_RESULTS_SQL = _corrected_ctes() + \
+    f"\nSELECT {FINAL_COLS}, island_rank, district_rank FROM new_final"
+
+STREAM_LIVE_TOP_ISLAND_SQL = _corrected_ctes() + """
+SELECT name, index_no, stream, subject1, subject1_result, subject2, subject2_result,
+       subject3, subject3_result, island_rank, district_ranking AS district
+FROM new_final WHERE stream IN ('MATHS', 'BIO', 'ICT (MATHS)') AND island_rank <= 20
+"""
+
+RESULT_CHANGES_SQL = _corrected_ctes() + ",\n" + scoring_ctes().strip()[len("WITH"):] + """,
+pairs AS (
+  SELECT o.index_no, o.stream, o.zscore AS old_zscore, n.zscore AS new_zscore,
+         o.island_rank AS old_island_rank, n.island_rank AS new_island_rank,
+         o.district_rank AS old_district_rank, n.district_rank AS new_district_rank,
+         CAST((o.subject1_result IS DISTINCT FROM n.subject1_result) AS INTEGER)
+         + CAST((o.subject2_result IS DISTINCT FROM n.subject2_result) AS INTEGER)
+         + CAST((o.subject3_result IS DISTINCT FROM n.subject3_result) AS INTEGER) AS grades_changed
+  FROM final o JOIN new_final n ON n.index_no = o.index_no)
+SELECT * FROM pairs
+WHERE grades_changed > 0
+   OR old_island_rank IS DISTINCT FROM new_island_rank
+   OR old_district_rank IS DISTINCT FROM new_district_rank
+   OR (old_zscore IS NULL) <> (new_zscore IS NULL)
+   OR abs(old_zscore - new_zscore) > 1e-9 * greatest(abs(old_zscore), abs(new_zscore))
+"""
+
+_SNAPSHOT_MARK = "CASE " + " ".join(
+    f"WHEN e.slot = {s} AND e.part = {p} THEN u.subject{s}_part{p}" for s, p in _PAPER_LIST) + " END"
+
+RESCRUTINY_OUTCOMES_SQL = APPLIED_CTES + f""",
+seq AS (
+  SELECT *, lag(mark) OVER (PARTITION BY index_no, slot, part ORDER BY entered_at, entry_id) AS prev,
+         row_number() OVER (PARTITION BY index_no, slot, part ORDER BY entered_at, entry_id) AS pos
+  FROM a_ent),
+r AS (
+  SELECT e.entry_id, e.index_no, e.slot, e.part,
+         CASE WHEN e.pos > 1 THEN e.prev ELSE {_SNAPSHOT_MARK} END AS old_mark, e.mark AS new_mark
+  FROM seq e LEFT JOIN a_usable u ON u.index_no = e.index_no
+  WHERE e.reason = 'rescrutiny')
+SELECT *, NOT (old_mark IS NOT DISTINCT FROM new_mark) AS changed FROM r
+"""
+
+CORRECTION_SUMMARY_SQL = APPLIED_CTES + f""",
+pairs AS (
+  SELECT e.slot, e.part, {_SNAPSHOT_MARK} AS old, e.mark AS new
+  FROM a_win e LEFT JOIN (SELECT r.* FROM a_rows r JOIN a_keys k ON k.index_no = r.index_no
+                          WHERE k.versions = 1) u ON u.index_no = e.index_no)
+SELECT slot, part, count(*) AS papers,
+       count(*) FILTER (WHERE old IS DISTINCT FROM new) AS changed,
+       count(*) FILTER (WHERE old IS NOT NULL AND new IS NOT NULL AND new > old) AS raised,
+       count(*) FILTER (WHERE old IS NOT NULL AND new IS NOT NULL AND new < old) AS lowered,
+       avg(new - old) AS mean_change
+FROM pairs GROUP BY slot, part
+"""
+
+
+def _backlog_sql(rules: Rules = DEFAULT_RULES) -> str:
+    cohort_map = [(st.name, subj, i + 1) for st in rules.streams for i, subj in enumerate(st.slots) if subj]
+
+    def pick(tmpl):
+        return "CASE m.slot " + " ".join(f"WHEN {n} THEN a.{tmpl.format(n=n)}" for n in (1, 2, 3)) + " END"
+
+    return APPLIED_CTES + f""",
+cm(stream, subject, slot) AS (VALUES {_values(cohort_map)}),
+rows AS (
+  SELECT s.centre_id, m.subject,
+         {pick('subject{n}_part1')} AS m1, coalesce({pick('keyed_s{n}_p1')}, FALSE) AS k1,
+         {pick('subject{n}_part2')} AS m2, coalesce({pick('keyed_s{n}_p2')}, FALSE) AS k2
+  FROM students s JOIN cm m ON m.stream = s.subject_group_id
+  LEFT JOIN applied a ON a.index_no = s.index_no)
+SELECT centre_id, subject, 'part1' AS part, count(*) AS members,
+       count(*) FILTER (WHERE m1 IS NULL AND NOT k1) AS outstanding FROM rows GROUP BY ALL
+UNION ALL
+SELECT centre_id, subject, 'part2' AS part, count(*) AS members,
+       count(*) FILTER (WHERE m2 IS NULL AND NOT k2) AS outstanding FROM rows GROUP BY ALL
+"""
+
+
+MARKING_BACKLOG_SQL = _backlog_sql()
+
+STREAM_DEDUPE_ENTRIES_SQL = "SELECT DISTINCT * FROM mark_entries"
+
+STREAM_LATE_ENTRIES_SQL = """
+SELECT DISTINCT entry_id, index_no, centre_id, entered_at, received_at,
+       CASE WHEN entered_at IS NOT NULL
+            THEN CAST(floor(date_diff('microsecond', entered_at, received_at) / 1000000.0) AS BIGINT) END
+         AS lateness_seconds,
+       CASE WHEN entered_at IS NULL THEN 'no_event_time' ELSE 'late' END AS cause
+FROM mark_entries
+WHERE entered_at IS NULL OR date_diff('microsecond', entered_at, received_at) > CAST(86400000000 AS BIGINT)
+"""
+
+STREAM_ENTRY_COUNTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT * FROM mark_entries
+  WHERE entered_at IS NOT NULL AND date_diff('microsecond', entered_at, received_at) <= CAST(86400000000 AS BIGINT))
+SELECT centre_id, date_trunc('hour', entered_at) AS window_start,
+       date_trunc('hour', entered_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS entries, count(DISTINCT index_no) AS candidates,
+       count(*) FILTER (WHERE mark IS NULL) AS absent_marks
+FROM e GROUP BY ALL
+"""
+
+STREAM_OPERATOR_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT * FROM mark_entries
+  WHERE entered_at IS NOT NULL AND date_diff('microsecond', entered_at, received_at) <= 7 * CAST(86400000000 AS BIGINT))
+SELECT operator, CAST(entered_at AS DATE) AS day, count(*) AS entries,
+       count(DISTINCT (index_no, slot, part)) AS papers,
+       count(*) FILTER (WHERE lower(reason) = 'correction') AS corrections,
+       count(*) FILTER (WHERE reason = 'rescrutiny') AS rescrutiny
+FROM e GROUP BY ALL
+"""
