@@ -38,11 +38,12 @@ def subject_totals(students: DataFrame, marks: DataFrame, integer: bool = False)
         for n in (1, 2, 3)])
 
 
-def cohort_rows(candidates: DataFrame, rules: Rules) -> DataFrame:
+def cohort_rows(candidates: DataFrame, rules: Rules, extra: list[str] | None = None) -> DataFrame:
     """Explode candidate rows (``candidate_marks``) to one row per subject sat.
 
     Keeps the student's columns, the slot's two parts, their entry times and
     the total.  Streams are matched exactly; other streams sit no subject.
+    ``extra`` names further candidate columns to keep (for example all parts).
     """
     exploded = candidates.select(
         "*", F.explode(stream_subjects(F.col("subject_group_id"), rules)).alias("_sub"))
@@ -55,6 +56,7 @@ def cohort_rows(candidates: DataFrame, rules: Rules) -> DataFrame:
         pick_slot(slot, "subject{n}_part2").alias("part2"),
         pick_slot(slot, "sub{n}_p1_datetime").alias("entered1"),
         pick_slot(slot, "sub{n}_p2_datetime").alias("entered2"),
+        *(extra or []),
     ).withColumn("total", subject_total(F.col("part1"), F.col("part2")))
 
 

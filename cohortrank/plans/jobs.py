@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrank.operators import composite, feed, marks as marks_ops, reports, scoring
+from cohortrank.operators import composite, estimates, feed, linkage, marks as marks_ops, models, reports, scoring
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
 from cohortrank.sources import sql_dump, tables as tables_mod
@@ -276,3 +276,71 @@ def merge_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged, _ = sql_dump.merge_rows(t.students, sql_dump.parse_dump(t.dump_lines), "tbl_students",
                                     tables_mod.STUDENTS)
     return merged
+
+
+# ---- estimates, samples, linkage and models -------------------------------
+
+def approx_percentile_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return estimates.approx_percentile_cutoffs(spark, run.cohorts, run.rules)
+
+
+def approx_island_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return estimates.approx_island_rank(run.composites, run.rules)
+
+
+def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.audit_sample(_run(spark, tables_dir).candidates)
+
+
+def grade_boundary_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return estimates.grade_boundary_search(spark, run.cohorts, run.rules)
+
+
+def duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.duplicate_candidates(Tables(spark, tables_dir).students)
+
+
+def _cohorts_with_parts(run: ScoringRun) -> DataFrame:
+    return scoring.cohort_rows(run.candidates, run.rules, extra=list(tables_mod.PART_COLUMNS))
+
+
+def predict_absence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_absence(_cohorts_with_parts(_run(spark, tables_dir)))
+
+
+def impute_missing_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.impute_missing_part(_cohorts_with_parts(_run(spark, tables_dir)))
+
+
+def flag_suspect_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return models.flag_suspect_marks(run.cohorts, run.tables.mark_entries)
+
+
+# ---- files ---------------------------------------------------------------
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the island top lists as CSV under a fresh run id and read the files back:
+    one row per written row with the group folder it landed in."""
+    import os
+
+    from cohortrank.functions.frames import scratch_path
+    from cohortrank.plans import exports
+
+    run = _run(spark, tables_dir)
+    root = scratch_path(spark, "export")
+    path = exports.export_top_island(run, root, "run")
+    back = spark.read.option("header", "true").csv(os.path.join(path, "*", "*.csv"))
+    return back.withColumn("file", F.regexp_extract(F.input_file_name(), r"([^/]+=[^/]+)/[^/]+$", 1))
+
+
+def results_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full release run into a fresh folder; returns the committed final results."""
+    from cohortrank.functions.frames import scratch_path
+    from cohortrank.plans import release
+
+    _, final = release.results_release(spark, tables_dir, scratch_path(spark, "release"), "run")
+    return final

@@ -444,16 +444,16 @@ m AS (SELECT CAST(range AS INTEGER) AS m FROM range(0, 102)),
 ge AS (
   SELECT c.subject, m.m, count(c.total) AS k
   FROM m JOIN cohorts c ON c.total >= m.m GROUP BY ALL),
-cand AS (
+fits AS (
   SELECT sj.subject, q.grade, n.n, m.m, coalesce(ge.k, 0) AS k
   FROM subjects sj CROSS JOIN q CROSS JOIN m
   JOIN n ON n.subject = sj.subject
   LEFT JOIN ge ON ge.subject = sj.subject AND ge.m = m.m
   WHERE coalesce(ge.k, 0) <= q.quota * n.n / 100)
 SELECT sj.subject, q.grade,
-       CASE WHEN n.n > 0 THEN (SELECT min(m) FROM cand c WHERE c.subject = sj.subject AND c.grade = q.grade) END
+       CASE WHEN n.n > 0 THEN (SELECT min(m) FROM fits c WHERE c.subject = sj.subject AND c.grade = q.grade) END
          AS cutoff,
-       CASE WHEN n.n > 0 THEN (SELECT k FROM cand c WHERE c.subject = sj.subject AND c.grade = q.grade
+       CASE WHEN n.n > 0 THEN (SELECT k FROM fits c WHERE c.subject = sj.subject AND c.grade = q.grade
                                ORDER BY m LIMIT 1) / n.n END AS share
 FROM subjects sj CROSS JOIN q JOIN n ON n.subject = sj.subject
 """
