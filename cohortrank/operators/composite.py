@@ -32,36 +32,45 @@ FINAL_COLUMNS = [
 ]
 
 
-def stream_composites(candidates: DataFrame, stats: DataFrame, rules: Rules) -> DataFrame:
+def stats_by_subject(stats: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """Collect subject statistics, one row per configured subject, as {subject: (mean, sd)}.
+
+    The table is bounded by the rule set, so bringing it to the Spark driver is
+    a few numbers; using them as literals keeps the composite plan small.
+    """
+    return {r["subject"]: (r["mean"], r["sd"]) for r in stats.select("subject", "mean", "sd").collect()}
+
+
+def stream_composites(candidates: DataFrame, stats: dict[str, tuple[float | None, float | None]],
+                      rules: Rules) -> DataFrame:
     """Every student with per-slot subject, total, z-score and grade, and the composite.
 
-    ``candidates`` is ``candidate_marks``; ``stats`` is ``subject_stats``.
+    ``candidates`` is ``candidate_marks``; ``stats`` is :func:`stats_by_subject`.
     ``has_result`` marks students of a final stream; the others get NULL slots
     and a NULL composite.  Output keeps the student columns plus ``stream``,
     ``slotN_subject``, ``subjectN`` (label), ``subjectN_total``, ``subjectN_z``,
     ``subjectN_result`` and ``zscore``.
     """
+    from cohortrank.functions.columns import lookup
+
+    means = {k: F.lit(v[0]).cast("double") for k, v in stats.items()}
+    sds = {k: F.lit(v[1]).cast("double") for k, v in stats.items()}
     has_result = F.coalesce(F.col("subject_group_id").isin(rules.final_streams), F.lit(False))
     df = candidates.select(
         "*", F.col("subject_group_id").alias("stream"), has_result.alias("has_result"),
         *[F.when(has_result, stream_slot_subject(F.col("subject_group_id"), n, rules)).alias(f"slot{n}_subject")
           for n in SLOTS])
-    for n in SLOTS:
-        s = stats.select(F.col("subject").alias(f"_s{n}"), F.col("mean").alias(f"_m{n}"),
-                         F.col("sd").alias(f"_d{n}"))
-        df = df.join(F.broadcast(s), F.col(f"slot{n}_subject") == F.col(f"_s{n}"), "left")
     per_slot = []
     for n in SLOTS:
         subj = F.col(f"slot{n}_subject")
         total = F.when(subj.isNotNull(), subject_total(F.col(f"subject{n}_part1"), F.col(f"subject{n}_part2")))
         per_slot += [
             total.alias(f"subject{n}_total"),
-            zscore(total, F.col(f"_m{n}"), F.col(f"_d{n}")).alias(f"subject{n}_z"),
+            zscore(total, lookup(means, subj), lookup(sds, subj)).alias(f"subject{n}_z"),
             subject_label(subj, rules).alias(f"subject{n}"),
             grade_by_marks(subj, total, rules).alias(f"subject{n}_result"),
         ]
-    keep = [c for c in df.columns if not c.startswith(("_s", "_m", "_d"))]
-    df = df.select(*keep, *per_slot)
+    df = df.select("*", *per_slot)
     # Unused slots add an exact 0.0 so the used z-scores are summed in slot order.
     terms = [F.when(F.col(f"slot{n}_subject").isNull(), F.lit(0.0)).otherwise(F.col(f"subject{n}_z"))
              for n in SLOTS]

@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from cohortrank.functions.columns import slug, trim_space
 from cohortrank.rules import ABSENT, Rules
 
+def sort_columns(spec) -> list[Column]:
+    """Columns of an order spec: names, or (name, direction) with a Column method name."""
+    out = []
+    for item in spec:
+        if isinstance(item, str):
+            out.append(F.col(item).asc())
+        else:
+            name, how = item
+            out.append(getattr(F.col(name), how)())
+    return out
+
+
 SLOT_RESULT_COLUMNS = ["subject1", "subject1_result", "subject2", "subject2_result",
                        "subject3", "subject3_result"]
 
@@ -36,7 +48,7 @@ def stacked_parts(cohorts: DataFrame, rules: Rules) -> DataFrame:
     return cohorts.select("*", F.inline(F.array(*items)))
 
 
-PART_MARKS_ORDER = ["subject", "part", F.desc("mark"), "index_no"]
+PART_MARKS_ORDER = ("subject", "part", ("mark", "desc"), "index_no")
 
 
 def part_marks(cohorts: DataFrame, rules: Rules) -> DataFrame:
@@ -46,7 +58,7 @@ def part_marks(cohorts: DataFrame, rules: Rules) -> DataFrame:
         "subject", "part", "name", F.col("subject_group_id").alias("stream"), "index_no", "mark")
 
 
-CENTRE_MARKS_ORDER = ["subject", "part", "centre_id", F.asc_nulls_first("entered_on"), "index_no"]
+CENTRE_MARKS_ORDER = ("subject", "part", "centre_id", ("entered_on", "asc_nulls_first"), "index_no")
 
 
 def centre_marks(cohorts: DataFrame, exam_centres: DataFrame, exam_districts: DataFrame,
@@ -66,7 +78,7 @@ def centre_marks(cohorts: DataFrame, exam_centres: DataFrame, exam_districts: Da
         "entered_on")
 
 
-MARKS_SHEET_ORDER = ["subject", F.desc("total"), "index_no"]
+MARKS_SHEET_ORDER = ("subject", ("total", "desc"), "index_no")
 
 
 def marks_sheet(cohorts: DataFrame) -> DataFrame:
@@ -74,7 +86,7 @@ def marks_sheet(cohorts: DataFrame) -> DataFrame:
         "subject", "name", "index_no", "part1", "part2", "total")
 
 
-RANKED_MARKS_SHEET_ORDER = [F.desc("total"), "index_no"]
+RANKED_MARKS_SHEET_ORDER = (("total", "desc"), "index_no")
 
 
 def ranked_marks_sheet(cohorts: DataFrame, final: DataFrame, subject: str = "maths") -> DataFrame:
@@ -111,7 +123,7 @@ def grade_summary(zscores: DataFrame, exam_districts: DataFrame, rules: Rules,
     return rows.unionByName(totals)
 
 
-DISTRICT_RESULTS_ORDER = ["stream", "district", F.asc_nulls_last("island_rank"), "index_no"]
+DISTRICT_RESULTS_ORDER = ("stream", "district", ("island_rank", "asc_nulls_last"), "index_no")
 
 
 def district_results(ranked: DataFrame, exam_districts: DataFrame, rules: Rules) -> DataFrame:
@@ -122,7 +134,7 @@ def district_results(ranked: DataFrame, exam_districts: DataFrame, rules: Rules)
                        *SLOT_RESULT_COLUMNS, "island_rank", "district_rank")
 
 
-TOP_ISLAND_ORDER = ["stream", "island_rank", "index_no"]
+TOP_ISLAND_ORDER = ("stream", "island_rank", "index_no")
 
 
 def top_island(ranked: DataFrame, rules: Rules, k: int = 20, streams: list[str] | None = None) -> DataFrame:
@@ -133,7 +145,7 @@ def top_island(ranked: DataFrame, rules: Rules, k: int = 20, streams: list[str]
                        F.col("district_ranking").alias("district"))
 
 
-TOP_DISTRICT_ORDER = ["stream", "district_rank", "index_no"]
+TOP_DISTRICT_ORDER = ("stream", "district_rank", "index_no")
 
 
 def top_district(ranked: DataFrame, k: int = 25, district_id: int = 5,

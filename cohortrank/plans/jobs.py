@@ -85,23 +85,23 @@ def final_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def part_mark_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.part_marks(run.cohorts, run.rules).orderBy(*reports.PART_MARKS_ORDER)
+    return reports.part_marks(run.cohorts, run.rules).orderBy(*reports.sort_columns(reports.PART_MARKS_ORDER))
 
 
 def centre_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     t = run.tables
     return reports.centre_marks(run.cohorts, t.exam_centres, t.exam_districts, run.rules) \
-        .orderBy(*reports.CENTRE_MARKS_ORDER)
+        .orderBy(*reports.sort_columns(reports.CENTRE_MARKS_ORDER))
 
 
 def marks_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.marks_sheet(_run(spark, tables_dir).cohorts).orderBy(*reports.MARKS_SHEET_ORDER)
+    return reports.marks_sheet(_run(spark, tables_dir).cohorts).orderBy(*reports.sort_columns(reports.MARKS_SHEET_ORDER))
 
 
 def ranked_marks_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.ranked_marks_sheet(run.cohorts, run.final).orderBy(*reports.RANKED_MARKS_SHEET_ORDER)
+    return reports.ranked_marks_sheet(run.cohorts, run.final).orderBy(*reports.sort_columns(reports.RANKED_MARKS_SHEET_ORDER))
 
 
 def grade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,16 +112,16 @@ def grade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return reports.district_results(run.ranked, run.tables.exam_districts, run.rules) \
-        .orderBy(*reports.DISTRICT_RESULTS_ORDER)
+        .orderBy(*reports.sort_columns(reports.DISTRICT_RESULTS_ORDER))
 
 
 def top_island(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.top_island(run.ranked, run.rules).orderBy(*reports.TOP_ISLAND_ORDER)
+    return reports.top_island(run.ranked, run.rules).orderBy(*reports.sort_columns(reports.TOP_ISLAND_ORDER))
 
 
 def top_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_district(_run(spark, tables_dir).ranked).orderBy(*reports.TOP_DISTRICT_ORDER)
+    return reports.top_district(_run(spark, tables_dir).ranked).orderBy(*reports.sort_columns(reports.TOP_DISTRICT_ORDER))
 
 
 def student_roster(spark: SparkSession, tables_dir: str) -> DataFrame:

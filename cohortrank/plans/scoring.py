@@ -44,9 +44,13 @@ class ScoringRun:
     def zscores(self) -> DataFrame:
         return scoring.with_subject_zscores(self.cohorts, self.stats, self.rules)
 
+    @cached_property
+    def stats_values(self) -> dict:
+        return composite.stats_by_subject(self.stats)
+
     @cached_property
     def composites(self) -> DataFrame:
-        return composite.stream_composites(self.candidates, self.stats, self.rules)
+        return composite.stream_composites(self.candidates, self.stats_values, self.rules)
 
     @cached_property
     def ranked(self) -> DataFrame:
