@@ -33,7 +33,9 @@ def export_part_mark_sheets(run: ScoringRun, root: str, run_id: str,
                                   first_centre, last_centre)
     p2 = export_csv(centre, root, run_id, "centre-marks",
                     keys=["subject", "part", ("district_folder", F.lower(F.col("district"))),
-                          ("centre", slug(F.col("centre_name")))],
+                          # A centre without a name still gets its own file, named by id.
+                          ("centre", F.coalesce(slug(F.col("centre_name")),
+                                                F.concat(F.lit("centre_"), F.col("centre_id"))))],
                     order=[F.asc_nulls_first("entered_on"), "index_no"])
     return [p1, p2]
 

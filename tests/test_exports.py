@@ -45,7 +45,8 @@ def test_report_tree(spark, sf0001, tmp_path):
         marks = [float(r[5]) for r in body]
         assert marks == sorted(marks, reverse=True) and all(0 <= m <= 100 for m in marks)
     centre_files = glob.glob(os.path.join(paths[1], "*", "*", "*", "*", "*.csv"))
-    slugs = {r.s for r in run.tables.exam_centres.select(slug(F.col("centre_name")).alias("s")).collect()}
+    slugs = {r.s for r in run.tables.exam_centres.select(
+        F.coalesce(slug(F.col("centre_name")), F.concat(F.lit("centre_"), F.col("centre_id"))).alias("s")).collect()}
     # Spark escapes a few characters (such as quotes) in partition folder names.
     folders = {unquote(os.path.basename(os.path.dirname(f)).split("=", 1)[1]) for f in centre_files}
     assert centre_files and folders <= slugs
