@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from cohortrank.sources import sql_dump
 from cohortrank.sources.tables import STUDENTS
-from tests import dump_reference
+from tests import dump_sequential
 
 CREATE = [
     "CREATE TABLE `tbl_exam_centres` (",
@@ -74,7 +74,7 @@ def test_matches_sequential_reader(spark, sf001):
     by = collections.defaultdict(list)
     for r in pq.read_table(os.path.join(sf001, "dump_lines.parquet")).to_pylist():
         by[r["dump_file"]].append((r["line_no"], r["line"]))
-    assert got == sorted(dump_reference.parse(by))
+    assert got == sorted(dump_sequential.parse(by))
 
 
 def test_replace_semantics(spark):
