@@ -46,11 +46,29 @@ def approx_island_rank(ranked: DataFrame, rules: Rules, points: int = 400, accur
     qs = [i / points for i in range(1, points + 1)]
     bounds = scored.groupBy("stream").agg(
         F.array_sort(F.array_distinct(F.percentile_approx("zscore", qs, accuracy))).alias("_b"))
-    # One row per ranked stream: bounded by the rule set, so it is broadcast.
-    keyed = scored.join(F.broadcast(bounds), "stream").select(
+    # Coarse buckets over the boundary range, about 2 * points + 1 per stream: each
+    # holds the number of boundaries below it and the few boundaries inside it, so a
+    # row compares its score with ~2 boundaries instead of all of them.
+    span = F.greatest(F.element_at("_b", -1) - F.element_at("_b", 1), F.lit(1e-300))
+    bounds = bounds.select("stream", "_b", F.size("_b").alias("_m"),
+                           (F.lit(2.0 * points) / span).alias("_scale"))
+    bounds = bounds.select("*", F.floor(F.element_at("_b", 1) * F.col("_scale")).alias("_cb_lo"),
+                           F.floor(F.element_at("_b", -1) * F.col("_scale")).alias("_cb_hi"))
+    grid = bounds.select("stream", "_b", "_scale", F.explode(F.sequence("_cb_lo", "_cb_hi")).alias("_cb"))
+    grid = grid.select(
+        "stream", "_cb",
+        F.size(F.filter("_b", lambda b: F.floor(b * F.col("_scale")) < F.col("_cb"))).alias("_below"),
+        F.filter("_b", lambda b: F.floor(b * F.col("_scale")) == F.col("_cb")).alias("_inside"))
+    # ``bounds`` has one row per ranked stream and ``grid`` ~2 * points + 1 rows per
+    # stream, both bounded by parameters, so both are broadcast.
+    cb = F.least(F.greatest(F.floor(F.col("zscore") * F.col("_scale")), F.col("_cb_lo")), F.col("_cb_hi"))
+    located = scored.join(F.broadcast(bounds.drop("_b")), "stream").withColumn("_cb", cb) \
+        .join(F.broadcast(grid), ["stream", "_cb"])
+    at_most = F.col("_below") + F.size(F.filter("_inside", lambda b: b <= F.col("zscore")))
+    keyed = located.select(
         "index_no", "stream", "zscore",
-        F.size(F.filter("_b", lambda b: b > F.col("zscore"))).alias("_k"),
-        F.array_contains("_b", F.col("zscore")).alias("_point"))
+        (F.col("_m") - at_most).alias("_k"),
+        F.array_contains("_inside", F.col("zscore")).alias("_point"))
     counts = keyed.groupBy("stream", "_k", "_point").agg(F.count(F.lit(1)).alias("_c"))
     by_k = Window.partitionBy("stream").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
     same_k_open = Window.partitionBy("stream", "_k")
