@@ -631,3 +631,16 @@ SELECT operator, CAST(entered_at AS DATE) AS day, count(*) AS entries,
        count(*) FILTER (WHERE reason = 'rescrutiny') AS rescrutiny
 FROM e GROUP BY ALL
 """
+
+CONFLICTING_MARKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM marks),
+k AS (SELECT index_no FROM d GROUP BY index_no HAVING count(*) > 1),
+r AS (SELECT index_no, count(*) AS rows FROM marks WHERE index_no IN (SELECT index_no FROM k) GROUP BY index_no),
+v AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT index_no, '{c}' AS col_name, count(DISTINCT {c}) + CAST(bool_or({c} IS NULL) AS BIGINT) AS n_values"
+    f" FROM marks WHERE index_no IN (SELECT index_no FROM k) GROUP BY index_no"
+    for c in _MARK_COLS) + """)
+SELECT v.index_no, v.col_name AS "column", v.n_values, r.rows FROM v JOIN r ON r.index_no = v.index_no
+WHERE v.n_values > 1
+"""

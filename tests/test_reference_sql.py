@@ -44,6 +44,7 @@ CASES = {
     "district_consistency": (jobs.district_consistency, jobs_sql.DISTRICT_CONSISTENCY_SQL),
     "quarantine_marks": (jobs.quarantine_marks, jobs_sql.QUARANTINE_MARKS_SQL),
     "orphan_marks": (jobs.orphan_marks, jobs_sql.ORPHAN_MARKS_SQL),
+    "conflicting_marks": (jobs.conflicting_marks, jobs_sql.CONFLICTING_MARKS_SQL),
     "entry_time_audit": (jobs.entry_time_audit, jobs_sql.ENTRY_TIME_AUDIT_SQL),
     "daily_entry_counts": (jobs.daily_entry_counts, jobs_sql.DAILY_ENTRY_COUNTS_SQL),
     "grade_boundary_search": (jobs.grade_boundary_search, jobs_sql.GRADE_BOUNDARY_SEARCH_SQL),
@@ -64,7 +65,7 @@ CASES = {
 # The small tables run every case; the table set with nulls, repeats and
 # conflicting keys runs the scoring core and the feed merge.
 ODD_CASES = ["complete_roster", "subject_zscores", "grade_by_percentile", "final_results", "centre_marks",
-             "grade_summary", "quarantine_marks", "apply_mark_entries", "corrected_final_results",
+             "grade_summary", "quarantine_marks", "conflicting_marks", "apply_mark_entries", "corrected_final_results",
              "stream_entry_counts"]
 
 
