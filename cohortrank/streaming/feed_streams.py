@@ -3,10 +3,11 @@
 Every job reads the feed with ``readStream`` (files in arrival order), keeps
 its progress and state in a checkpoint folder, and writes either an
 append-only Parquet sink (exactly once through the file-sink log) or an
-upsert log: each micro-batch writes its changed rows to ``batch_id=<n>``,
-overwriting that folder if the batch is replayed after a failure, and readers
-take the newest row per key.  Restarting a job with the same checkpoint
-resumes where it stopped without losing or repeating entries.
+upsert log: each micro-batch attempt writes its changed rows to a fresh
+``batch_id=<n>/attempt=<id>`` folder, nothing is ever deleted, and readers
+take the newest row per key, so a batch replayed after a failure (which
+carries the same rows) changes nothing.  Restarting a job with the same
+checkpoint resumes where it stopped without losing or repeating entries.
 
 Event times are stored as wall-clock ``timestamp_ntz``; watermarks need a
 ``timestamp``, so :func:`event_time` maps the wall clock onto UTC instants and
@@ -17,6 +18,7 @@ the session time zone.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +65,21 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
     return w.format("parquet").option("path", sink).start()
 
 
+def batch_path(out: str, batch_id: int) -> str:
+    """A new folder for one attempt of one micro-batch: replays never overwrite."""
+    return os.path.join(out, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+
+
 def upsert_log_writer(out: str):
-    """foreachBatch function writing each batch's rows to ``<out>/batch_id=<n>`` (idempotent)."""
+    """foreachBatch function writing each batch attempt's rows to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        batch.write.parquet(batch_path(out, batch_id))
     return write
 
 
 def read_upsert_log(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Newest row per key of an upsert log (one aggregate, partial per task)."""
-    log = spark.read.parquet(out)
+    log = spark.read.parquet(out).drop("attempt")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
@@ -176,9 +183,9 @@ def apply_entries_stream(spark: SparkSession, feed: str, students: DataFrame, ma
     rows) and appends the batch's per-paper winners to ``<out>/winners``.
     Winners are combined by the same maximum as the batch merge, so late
     arrivals of any delay still win, resent copies change nothing, and a
-    replayed batch overwrites its own folder.  With ``top_lists`` set, the
-    island top-k lists are recomputed over the corrected cohort after every
-    batch and written to ``<top_lists>/batch_id=<n>``.
+    replayed batch writes the same winners again, which the maximum absorbs.
+    With ``top_lists`` set, the island top-k lists are recomputed over the
+    corrected cohort after every batch and written under ``<top_lists>``.
     """
     from cohortrank.operators import feed as feed_ops
 
@@ -186,13 +193,12 @@ def apply_entries_stream(spark: SparkSession, feed: str, students: DataFrame, ma
 
     def batch(df: DataFrame, batch_id: int) -> None:
         valid = F.col("slot").between(1, 3) & F.col("part").between(1, 2)
-        df.where(~valid).write.mode("overwrite").parquet(
-            os.path.join(out, "quarantine", f"batch_id={batch_id}"))
+        df.where(~valid).write.parquet(batch_path(os.path.join(out, "quarantine"), batch_id))
         winners = feed_ops.winning_entries(feed_ops.considered_entries(df.where(valid), students, marks))
-        winners.write.mode("overwrite").parquet(os.path.join(out, "winners", f"batch_id={batch_id}"))
+        winners.write.parquet(batch_path(os.path.join(out, "winners"), batch_id))
         if top_lists:
             top = live_top_island(spark, students, marks, out, k)
-            top.write.mode("overwrite").parquet(os.path.join(top_lists, f"batch_id={batch_id}"))
+            top.write.parquet(batch_path(top_lists, batch_id))
 
     return _start(src, checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
@@ -227,7 +233,8 @@ def live_top_island(spark: SparkSession, students: DataFrame, marks: DataFrame,
 
 
 def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the newest ``batch_id=<n>`` folder."""
+    """Rows of one attempt of the newest batch (attempts of one batch are identical)."""
     df = spark.read.parquet(folder)
-    newest = df.agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(os.path.join(folder, f"batch_id={newest}"))
+    newest = df.agg(F.max(F.struct("batch_id", "attempt"))).first()[0]
+    return df.where((F.col("batch_id") == newest["batch_id"]) & (F.col("attempt") == newest["attempt"])) \
+        .drop("batch_id", "attempt")

@@ -3,6 +3,8 @@
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cohortrank.plans import jobs, tables_out
@@ -18,7 +20,9 @@ def test_versions(spark, tmp_path):
     assert committed_versions(spark, base) == ["2026-01", "2026-02"]
     assert read_version(spark, base).count() == 5
     assert read_version(spark, base, "2026-01").count() == 3
-    write_version(spark.range(5), base, "2026-02")              # rerun of the same id
+    with pytest.raises(Exception):
+        write_version(spark.range(5), base, "2026-02")          # versions are never overwritten
+    write_version(spark.range(5), base, "2026-04")              # a rerun writes a new version
     assert read_version(spark, base).count() == 5
 
 
