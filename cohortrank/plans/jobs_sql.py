@@ -644,3 +644,19 @@ v AS (
 SELECT v.index_no, v.col_name AS "column", v.n_values, r.rows FROM v JOIN r ON r.index_no = v.index_no
 WHERE v.n_values > 1
 """
+
+
+def _profile_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS tbl, (SELECT count(*) FROM {table}) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL
+                              GROUP BY {key} HAVING count(*) >= 2)) AS repeated_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL
+                              GROUP BY {key} HAVING count(*) >= 2)) AS conflicting_keys"""
+
+
+LOAD_TABLES_SQL = "\nUNION ALL".join(_profile_sql(t, k) for t, k in (
+    ("students", "index_no"), ("marks", "index_no"), ("exam_centres", "centre_id"),
+    ("exam_districts", "district_id")))

@@ -6,6 +6,7 @@ from cohortrank.plans import jobs, jobs_sql, stream_jobs
 from tests.compare import assert_same
 
 CASES = {
+    "load_tables": (jobs.load_tables, jobs_sql.LOAD_TABLES_SQL),
     "complete_roster": (jobs.complete_roster, jobs_sql.COMPLETE_ROSTER_SQL),
     "subject_totals": (jobs.subject_totals, jobs_sql.SUBJECT_TOTALS_SQL),
     "subject_totals_integer": (jobs.subject_totals_integer, jobs_sql.SUBJECT_TOTALS_INTEGER_SQL),
@@ -64,7 +65,7 @@ CASES = {
 
 # The small tables run every case; the table set with nulls, repeats and
 # conflicting keys runs the scoring core and the feed merge.
-ODD_CASES = ["complete_roster", "subject_zscores", "grade_by_percentile", "final_results", "centre_marks",
+ODD_CASES = ["load_tables", "complete_roster", "subject_zscores", "grade_by_percentile", "final_results", "centre_marks",
              "grade_summary", "quarantine_marks", "conflicting_marks", "apply_mark_entries", "corrected_final_results",
              "stream_entry_counts"]
 
