@@ -43,3 +43,17 @@ def test_filters_and_pruning_reach_scan(spark, sf0001):
     assert "PushedFilters" in plan
     students_scan = [line for line in plan.splitlines() if "students.parquet" in line]
     assert students_scan and all("school" not in line for line in students_scan)
+
+
+@pytest.mark.parametrize("name", ["final_results", "grade_by_percentile", "top_island"])
+def test_score_windows_are_bucketed(spark, sf0001, name):
+    """Windows that order scores always partition by a score bucket as well; windows
+    partitioned by stream alone only run over the small table of bucket totals."""
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        partition, order = line.rsplit("], [", 2)[-2:]
+        if "zscore" in order or "total" in order:
+            assert "_bucket" in partition, line
+    assert " rank(" not in plan and "ntile(" not in plan
