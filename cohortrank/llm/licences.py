@@ -9,6 +9,8 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -44,7 +46,12 @@ OTHERS = [
     "This work is released in spring.", "The terms of the contract are public.", "Copyright law is complex.", "He studied at MIT.",
     "The Apache tribe lived here.", "Mozilla makes a browser.", "Creative people work in common rooms.", "All rights reserved.",
 ]
-NONE, FEATURES, SAMPLE_DOCS, LEAST = "none", 1 << 14, 300, 0.5
+NONE, FEATURES, SAMPLE_DOCS, LEAST = "none", 1 << 12, 200, 0.5
+
+
+#: Every name holds one of these words, so a paragraph without them can't fit a template.  Checking
+#: this first spares the classifier such paragraphs and changes no result.
+NEEDED = r"(?i)(?:licen[cs]e|cc|cc0)(?![\p{L}\p{N}])|gpl"
 
 
 def words(text: Column) -> Column:
@@ -57,10 +64,22 @@ def grams(found: Column) -> Column:
     return F.concat(found, F.filter(pairs, lambda p: p.contains(" ")))
 
 
+def name_words(family: str) -> Column:
+    """The words of each name of a family, as literals."""
+    return F.array(*[F.array(*map(F.lit, re.findall(r"\w+(?:\.\d+)*", name.lower()))) for name in FAMILIES[family]])
+
+
+def holds_a_name(found: Column, names: Column) -> Column:
+    """Whether the words hold all words of one of the names."""
+    return F.exists(names, lambda name: F.size(F.array_except(name, found)) == 0)
+
+
 def fits_template(found: Column, family: Column) -> Column:
-    """Whether the words hold all words of one of the family's names."""
-    names = F.create_map(*[x for f, own in FAMILIES.items() for x in (F.lit(f), F.array(*[words(F.lit(n)) for n in own]))])
-    return F.coalesce(F.exists(names[family], lambda name: F.size(F.array_except(name, found)) == 0), F.lit(False))
+    """Whether the words fit a template of this family."""
+    out = F.lit(False)
+    for f in FAMILIES:
+        out = F.when(family == f, holds_a_name(found, name_words(f))).otherwise(out)
+    return out
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -79,17 +98,14 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[
     notices = literal_rows(spark, [(f, p.format(n)) for f, names in FAMILIES.items() for n in names for p in PHRASES] + [(NONE, s) for s in OTHERS])
     some = samples.rows_by_label(docs.withColumn("_all", F.lit(1)), doc_id, "_all", SAMPLE_DOCS)
     plain = some.select(F.explode(F.split(text, "\n")).alias("paragraph")).withColumn("words", words(F.col("paragraph")))
-    template = F.lit(False)
-    for f in FAMILIES:
-        template = template | fits_template(F.col("words"), F.lit(f))
-    plain = plain.where(~template).select(F.lit(NONE).alias("family"), "paragraph")
+    plain = plain.where(~holds_a_name(F.col("words"), F.concat(*map(name_words, FAMILIES)))).select(F.lit(NONE).alias("family"), "paragraph")
     rows = notices.unionByName(plain).select(
         F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double").alias("place"),
         grams(words(F.col("paragraph"))).alias("grams"), (F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).alias("aside")).select(
         (F.col("place") - 1).alias("label"), "grams", (F.col("aside") & (F.col("place") == 1)).alias("aside")).persist()
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60)]).fit(rows.where("not aside"))
+        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)]).fit(rows.where("not aside"))
     reached = model.transform(rows.where("aside")).agg(F.max(1 - F.get(vector_to_array("probability"), F.lit(0)))).first()[0]
     rows.unpersist()
     return model, max(LEAST, reached or 0.0), families
@@ -101,7 +117,8 @@ def notices(docs: DataFrame, trained: tuple[PipelineModel, float, list[str]], do
     Null and empty texts have none.  Repeated rows give repeated notices.
     """
     model, least, families = trained
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    lines = docs.where(F.col(text).rlike(NEEDED)).select(
+        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line")).where(F.col("line").rlike(NEEDED))
     found = model.transform(lines.withColumn("words", words(F.col("line"))).withColumn("grams", grams(F.col("words"))))
     chances = vector_to_array("probability")
     sure = found.select("doc_id", "paragraph", "words", F.get(F.array(*map(F.lit, families)), F.col("prediction").cast("int")).alias("family"),

@@ -170,9 +170,3 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
             out = out.checkpoint()
         out = out.mapInArrow(run, schema)
     return out if keep_text else out.drop(text)
-
-
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """Only the documents that share no window of words with any benchmark item."""
-    found = shared_passages(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), F.col(text).alias("text")), benchmark)
-    return found.where(F.size("hit_words") == 0).select("doc.*")
