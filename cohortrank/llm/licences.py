@@ -64,9 +64,10 @@ def grams(found: Column) -> Column:
     return F.concat(found, F.filter(pairs, lambda p: p.contains(" ")))
 
 
-def name_words(family: str) -> Column:
-    """The words of each name of a family, as literals."""
-    return F.array(*[F.array(*map(F.lit, re.findall(r"\w+(?:\.\d+)*", name.lower()))) for name in FAMILIES[family]])
+def name_words(*families: str) -> Column:
+    """The words of each name of these families, as literals."""
+    names = [re.findall(r"\w+(?:\.\d+)*", name.lower()) for f in families for name in FAMILIES[f]]
+    return F.expr("array(" + ",".join("array(" + ",".join(f"'{w}'" for w in name) + ")" for name in names) + ")")
 
 
 def holds_a_name(found: Column, names: Column) -> Column:
@@ -82,9 +83,11 @@ def fits_template(found: Column, family: Column) -> Column:
     return out
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
-    listed = F.array(*[F.struct(F.lit(a).alias("family"), F.lit(b).alias("paragraph")) for a, b in rows])
-    return spark.range(1).select(F.explode(listed).alias("r")).select("r.*")
+def made_notices(spark: SparkSession) -> DataFrame:
+    """Labelled notices, each name in each phrase, and sentences that are none."""
+    rows = [(f, p.format(n)) for f, names in FAMILIES.items() for n in names for p in PHRASES] + [(NONE, s) for s in OTHERS]
+    listed = ",".join("('" + f + "','" + text.replace("'", "\\'") + "')" for f, text in rows)
+    return spark.sql(f"SELECT * FROM VALUES {listed} AS notices(family, paragraph)")
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[PipelineModel, float, list[str]]:
@@ -93,19 +96,17 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[
     Ordinary paragraphs come from at most ``SAMPLE_DOCS`` documents, without those that fit a
     template; every fourth is kept aside to set the least probability.
     """
-    spark = docs.sparkSession
     families = [NONE, *FAMILIES]
-    notices = literal_rows(spark, [(f, p.format(n)) for f, names in FAMILIES.items() for n in names for p in PHRASES] + [(NONE, s) for s in OTHERS])
     some = samples.rows_by_label(docs.withColumn("_all", F.lit(1)), doc_id, "_all", SAMPLE_DOCS)
     plain = some.select(F.explode(F.split(text, "\n")).alias("paragraph")).withColumn("words", words(F.col("paragraph")))
-    plain = plain.where(~holds_a_name(F.col("words"), F.concat(*map(name_words, FAMILIES)))).select(F.lit(NONE).alias("family"), "paragraph")
-    rows = notices.unionByName(plain).select(
+    plain = plain.where(~holds_a_name(F.col("words"), name_words(*FAMILIES))).select(F.lit(NONE).alias("family"), "paragraph")
+    rows = made_notices(docs.sparkSession).unionByName(plain).select(
         F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double").alias("place"),
         grams(words(F.col("paragraph"))).alias("grams"), (F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).alias("aside")).select(
-        (F.col("place") - 1).alias("label"), "grams", (F.col("aside") & (F.col("place") == 1)).alias("aside")).persist()
+        (F.col("place") - 1).alias("label"), "grams", (F.col("aside") & (F.col("place") == 1)).alias("aside")).coalesce(2).persist()
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)]).fit(rows.where("not aside"))
+        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20)]).fit(rows.where("not aside"))
     reached = model.transform(rows.where("aside")).agg(F.max(1 - F.get(vector_to_array("probability"), F.lit(0)))).first()[0]
     rows.unpersist()
     return model, max(LEAST, reached or 0.0), families
