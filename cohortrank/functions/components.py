@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions.frames import ensure_checkpoint_dir
 
+#: Edges that one task can take at once (16 bytes each); a graph of fewer is not shuffled at all.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Give every node of ``edges`` the smallest node that it is linked with: (node, component).
@@ -21,17 +24,19 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     ensure_checkpoint_dir(edges.sparkSession)
     now = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
            .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct().checkpoint())
-    state = None
+    was = None
     while True:
-        both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = (larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                   .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        now = smaller.checkpoint()
-        # Sums of 64-bit hashes tell whether the set of edges is still the same.
-        was, state = state, now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        # The number of edges and the sum of their 64-bit hashes tell whether the set has changed.
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if was == state:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        was = state
+        now = now.coalesce(1) if state[0] <= EDGES_PER_TASK else now
+        both = now.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.*")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        # Every smaller neighbour but the smallest, and the node itself, is linked to the smallest.
+        links = F.array(F.struct(F.when(F.col("v") != F.col("m"), F.col("v")).alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))
+        now = larger.join(least, "u").select(F.explode(links).alias("e")).select("e.*").where("u is not null").distinct().checkpoint()

@@ -2,12 +2,8 @@
 
 Two registrations are linked by a shared normalised email, or by the same
 telephone together with the same normalised name.  Members of a key are
-joined to the key's current smallest label (a star, never all pairs), and
-labels are propagated to a fixed point: each round takes, per key, the
-smallest label of its members and gives every member the smallest label of
-its keys.  Each round is two aggregations and a join; lineage is cut with
-``checkpoint()`` in the session's checkpoint folder so long chains stay cheap
-and a lost executor recomputes one round, not all of them.
+linked to the key's smallest index number (a star, never all pairs); the groups
+are the connected components of these links, however long their chains are.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import trim_space
-from cohortrank.functions.frames import ensure_checkpoint_dir
+from cohortrank.functions.components import connected_components
 
 
 def link_keys(students: DataFrame) -> DataFrame:
@@ -30,28 +26,16 @@ def link_keys(students: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone)
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """(index_no, label) where label is the smallest index_no of its connected group.
 
-    ``edges`` is (index_no, key): index numbers sharing a key are connected.
+    ``edges`` is (index_no, key): index numbers sharing a key are connected.  Index numbers that
+    share no key with another are left out.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Only keys shared by two or more registrations can link anything.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
-    e = edges.join(shared, "key", "left_semi").distinct().checkpoint()
-    labels = e.select("index_no").distinct().withColumn("label", F.col("index_no")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "index_no").groupBy("key").agg(F.min("label").alias("_kl"))
-        proposed = e.join(key_min, "key").groupBy("index_no").agg(F.min("_kl").alias("_new"))
-        nxt = labels.join(proposed, "index_no", "left").select(
-            "index_no", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_moved")).checkpoint()
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    first = edges.groupBy("key").agg(F.min("index_no").alias("first"))
+    links = edges.join(first, "key").select("index_no", "first")
+    return connected_components(links, "index_no", "first").select(
+        F.col("node").alias("index_no"), F.col("component").alias("label"))
 
 
 def duplicate_candidates(students: DataFrame) -> DataFrame:
