@@ -37,16 +37,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str =
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state use this folder; it must be
-    set on the session (tests set their own).
+    Jobs that cut lineage or keep streaming state use this folder.  A session
+    that names none gets one under its warehouse, which all executors share too.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set on this session")
-        # A single-machine session without a shared folder gets a private one.
-        import tempfile
-        d = tempfile.mkdtemp(prefix="cohortrank-checkpoints-")
+        d = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", d)
     return d
 

@@ -93,7 +93,7 @@ def _in_range(c: Column) -> Column:
 
 
 def fit_imputer(examples: DataFrame):
-    cat_stages, vecs = _categorical(["_subject", "_subject_group_id", "_medium", "_part"])
+    cat_stages, vecs = _categorical(["_subject", "_subject_group_id", "_medium", "_centre_id", "_part"])
     numeric = ["present", "_other1", "_other1_missing", "_other2", "_other2_missing"]
     pipe = Pipeline(stages=cat_stages + [
         VectorAssembler(inputCols=vecs + numeric, outputCol="features"),
@@ -115,13 +115,14 @@ def impute_missing_part(cohort_wide: DataFrame, holdout: Column | None = None) -
         F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0)).alias("predicted"))
 
 
-def flag_suspect_marks(cohorts: DataFrame, entries: DataFrame, top_share: float | None = None) -> DataFrame:
+def flag_suspect_marks(cohorts: DataFrame, entries: DataFrame) -> DataFrame:
     """Score each part mark for a likely keying error.
 
     Signals, each standardised within the subject: the gap between the two
     parts against the subject's typical gap; a mark outside 0-100; the
-    centre's mean gap; and, for marks set by the feed, the operator's share of
-    corrections.  ``score`` is their sum; ``reasons`` lists the signals that
+    centre's mean gap; and, for papers that the feed set, the share of
+    corrections of the operator who keyed them last.  ``cohorts`` should hold
+    the marks after the feed, so that each mark is its operator's.  ``score`` is their sum; ``reasons`` lists the signals that
     fired.  Every mark gets a score; nothing is dropped.
     """
     gap = F.col("part2") - F.col("part1")
@@ -132,13 +133,16 @@ def flag_suspect_marks(cohorts: DataFrame, entries: DataFrame, top_share: float
     ops = entries.dropDuplicates(["entry_id"]).groupBy("operator").agg(
         F.avg((F.lower(F.col("reason")) == "correction").cast("double")).alias("_op_corr"))
     ops_sd = ops.agg(F.avg("_op_corr").alias("_o_mean"), F.stddev_pop("_op_corr").alias("_o_sd"))
-    last_op = entries.where(F.col("entered_at").isNotNull()).groupBy("index_no", "slot").agg(
+    last_op = entries.where(F.col("entered_at").isNotNull()).groupBy(
+        "index_no", "slot", F.concat(F.lit("part"), F.col("part")).alias("part")).agg(
         F.max(F.struct("entered_at", "entry_id", "operator")).alias("_e")).select(
-        "index_no", "slot", F.col("_e.operator").alias("operator"))
+        "index_no", "slot", "part", F.col("_e.operator").alias("operator"))
     rows = cohorts.select("index_no", "subject", "slot", "centre_id", "part1", "part2")
     # Per-subject statistics have one row per configured subject, so they are broadcast.
-    rows = rows.join(F.broadcast(subj), "subject", "left").join(centre, ["subject", "centre_id"], "left") \
-        .join(last_op, ["index_no", "slot"], "left").join(ops, "operator", "left")
+    rows = rows.join(F.broadcast(subj), "subject", "left").join(centre, ["subject", "centre_id"], "left")
+    marks = F.array(*[F.struct(F.lit(p).alias("part"), F.col(p).alias("mark")) for p in ("part1", "part2")])
+    rows = rows.select("*", F.inline(marks)).where(F.col("mark").isNotNull())
+    rows = rows.join(last_op, ["index_no", "slot", "part"], "left").join(ops, "operator", "left")
     # Two numbers (mean and deviation of operator correction shares) come to the driver.
     o = ops_sd.first()
     o_mean, o_sd = (o["_o_mean"] or 0.0), (o["_o_sd"] or 0.0)
@@ -147,17 +151,12 @@ def flag_suspect_marks(cohorts: DataFrame, entries: DataFrame, top_share: float
         return F.when(sd > 0, F.abs(x - mean) / sd).otherwise(F.lit(0.0))
 
     gap_z = F.coalesce(z(gap, F.col("_g_mean"), F.col("_g_sd")), F.lit(0.0))
-    centre_z = F.coalesce(z(F.col("_c_gap"), F.col("_g_mean"), F.col("_g_sd")), F.lit(0.0))
+    # A centre's mean strays less than single students do: by the deviation over the root of their number.
+    centre_z = F.coalesce(z(F.col("_c_gap"), F.col("_g_mean"), F.col("_g_sd") / F.sqrt("_c_n")), F.lit(0.0))
     op_z = F.coalesce(z(F.col("_op_corr"), F.lit(o_mean), F.lit(o_sd)), F.lit(0.0))
-    items = []
-    for part in ("part1", "part2"):
-        mark = F.col(part)
-        oor = F.coalesce((mark < 0) | (mark > 100), F.lit(False))
-        score = gap_z + centre_z + op_z + oor.cast("double") * 3.0
-        reasons = F.array_compact(F.array(
-            F.when(gap_z > 3, F.lit("part_gap")), F.when(oor, F.lit("out_of_range")),
-            F.when(centre_z > 2, F.lit("centre_pattern")), F.when(op_z > 2, F.lit("operator_pattern"))))
-        items.append(F.struct(F.lit(part).alias("part"), mark.alias("mark"), score.alias("score"),
-                              reasons.alias("reasons")))
-    out = rows.select("index_no", "subject", "centre_id", "operator", F.inline(F.array(*items)))
-    return out.where(F.col("mark").isNotNull())
+    outside = ~_in_range(F.col("mark"))
+    reasons = F.array_compact(F.array(
+        F.when(gap_z > 3, F.lit("part_gap")), F.when(outside, F.lit("out_of_range")),
+        F.when(centre_z > 3, F.lit("centre_pattern")), F.when(op_z > 2, F.lit("operator_pattern"))))
+    score = gap_z + centre_z + op_z + outside.cast("double") * 3.0
+    return rows.select("index_no", "subject", "centre_id", "operator", "part", "mark", score.alias("score"), reasons.alias("reasons"))

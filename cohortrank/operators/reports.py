@@ -95,6 +95,12 @@ def ranked_marks_sheet(cohorts: DataFrame, final: DataFrame, subject: str = "mat
         "name", "index_no", "part1", "part2", "total", "district_rank", "island_rank")
 
 
+def _subjects(rows: DataFrame, rules: Rules) -> DataFrame:
+    """One row per configured subject, whether or not it has data."""
+    names = F.array(*[F.lit(s) for s in rules.subject_names])
+    return rows.sparkSession.range(1).select(F.explode(names).alias("subject"))
+
+
 def grade_summary(zscores: DataFrame, exam_districts: DataFrame, rules: Rules,
                   grand_total: str = "_Grand_Total") -> DataFrame:
     """Per subject and report district, grade counts, graded students and two media.
@@ -116,7 +122,7 @@ def grade_summary(zscores: DataFrame, exam_districts: DataFrame, rules: Rules,
         "subject", "district", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
     totals = zscores.groupBy("subject").agg(*counts).select(
         "subject", F.lit(grand_total).alias("district"), *[F.col(c).cast("bigint") for c in names])
-    all_subjects = grid.select("subject").distinct()
+    all_subjects = _subjects(zscores, rules)
     totals = all_subjects.join(totals, "subject", "left").select(
         "subject", F.lit(grand_total).alias("district"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
@@ -273,7 +279,7 @@ def school_summary(ranked: DataFrame) -> DataFrame:
         F.sum(F.when(res, a_grades).otherwise(F.lit(0))).cast("bigint").alias("a_grades"))
 
 
-def part_correlation(cohorts: DataFrame) -> DataFrame:
+def part_correlation(cohorts: DataFrame, rules: Rules) -> DataFrame:
     p1, p2 = F.col("part1"), F.col("part2")
     rows = cohorts.where(p1.between(0, 100) & p2.between(0, 100))
     agg = rows.groupBy("subject").agg(
@@ -281,7 +287,8 @@ def part_correlation(cohorts: DataFrame) -> DataFrame:
         F.avg(p2 - p1).alias("mean_gap"), F.corr(p1, p2).alias("_corr"),
         F.var_pop(p1).alias("_v1"), F.var_pop(p2).alias("_v2"))
     ok = (F.col("n") >= 2) & (F.col("_v1") > 0) & (F.col("_v2") > 0) & ~F.isnan(F.col("_corr"))
-    return agg.select("subject", "n", "mean1", "mean2", "mean_gap", F.when(ok, F.col("_corr")).alias("corr"))
+    return _subjects(cohorts, rules).join(agg, "subject", "left").select(
+        "subject", F.coalesce("n", F.lit(0)).alias("n"), "mean1", "mean2", "mean_gap", F.when(ok, F.col("_corr")).alias("corr"))
 
 
 def mark_distribution(cohorts: DataFrame, rules: Rules) -> DataFrame:

@@ -178,7 +178,7 @@ def school_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def part_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.part_correlation(_run(spark, tables_dir).cohorts)
+    return reports.part_correlation(_run(spark, tables_dir).cohorts, DEFAULT_RULES)
 
 
 def mark_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +316,7 @@ def impute_missing_part(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_suspect_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
+    run = _corrected_run(spark, tables_dir)
     return models.flag_suspect_marks(run.cohorts, run.tables.mark_entries)
 
 
@@ -333,7 +333,7 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     root = scratch_path(spark, "export")
     path = exports.export_top_island(run, root, "run")
-    back = spark.read.option("header", "true").csv(os.path.join(path, "*", "*.csv"))
+    back = spark.read.options(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(os.path.join(path, "*", "*.csv"))
     return back.withColumn("file", F.regexp_extract(F.input_file_name(), r"([^/]+=[^/]+)/[^/]+$", 1))
 
 

@@ -85,7 +85,6 @@ _WIDENINGS = {
     (T.ByteType, T.IntegerType), (T.ShortType, T.IntegerType),
     (T.ByteType, T.LongType), (T.ShortType, T.LongType), (T.IntegerType, T.LongType),
     (T.FloatType, T.DoubleType), (T.IntegerType, T.DoubleType),
-    (T.TimestampType, T.TimestampNTZType),
 }
 
 

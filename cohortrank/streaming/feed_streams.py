@@ -2,17 +2,15 @@
 
 Every job reads the feed with ``readStream`` (files in arrival order), keeps
 its progress and state in a checkpoint folder, and writes either an
-append-only Parquet sink (exactly once through the file-sink log) or an
-upsert log: each micro-batch attempt writes its changed rows to a fresh
-``batch_id=<n>/attempt=<id>`` folder, nothing is ever deleted, and readers
-take the newest row per key, so a batch replayed after a failure (which
-carries the same rows) changes nothing.  Restarting a job with the same
+append-only Parquet sink (exactly once through the file-sink log) or a log in
+which each micro-batch attempt has a fresh ``batch_id=<n>/attempt=<id>``
+folder.  Nothing is ever deleted, and readers take each entry once, so a batch
+replayed after a failure (which carries the same rows) changes nothing.  Restarting a job with the same
 checkpoint resumes where it stopped without losing or repeating entries.
 
-Event times are stored as wall-clock ``timestamp_ntz``; watermarks need a
-``timestamp``, so :func:`event_time` maps the wall clock onto UTC instants and
-:func:`wall_clock` maps window bounds back.  Both are exact and independent of
-the session time zone.
+No job has a watermark: which entries are too late is a rule about the entry's own two times, so
+neither a clock that runs ahead nor a file that arrives last makes another entry disappear.  The
+only state is the set of entry ids seen, kept on disk by the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -20,21 +18,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortrank.sources.tables import MARK_ENTRIES
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def event_time(ntz: str) -> Column:
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {EPOCH_NTZ}, {ntz}))")
-
-
-def wall_clock(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def feed_source_path(path: str) -> str:
@@ -50,8 +41,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(MARK_ENTRIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_source_path(path)).withColumns({
-        "_event": event_time("entered_at"), "_arrival": event_time("received_at")})
+    return reader.parquet(feed_source_path(path))
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
@@ -60,9 +50,14 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
     if name:
         w = w.queryName(name)
     w = w.trigger(**trigger)
-    if batch_fn is not None:
-        return w.foreachBatch(batch_fn).start()
-    return w.format("parquet").option("path", sink).start()
+    w = w.format("parquet").option("path", sink) if batch_fn is None else w.foreachBatch(batch_fn)
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return w.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
 
 def batch_path(out: str, batch_id: int) -> str:
@@ -70,105 +65,99 @@ def batch_path(out: str, batch_id: int) -> str:
     return os.path.join(out, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
 
 
-def upsert_log_writer(out: str):
-    """foreachBatch function writing each batch attempt's rows to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(batch_path(out, batch_id))
-    return write
+# ---- landed feed ---------------------------------------------------------
 
+def once(entries: DataFrame) -> DataFrame:
+    """Each entry_id once, however long after the first its copies arrive."""
+    return entries.dropDuplicates(["entry_id"])
 
-def read_upsert_log(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Newest row per key of an upsert log (one aggregate, partial per task)."""
-    log = spark.read.parquet(out).drop("attempt")
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
+def dedupe_entries_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Land the feed append-only with each entry_id once; nothing is dropped for lateness."""
+    return _start(once(read_feed(spark, feed)), checkpoint, trigger or {"availableNow": True}, sink=sink)
 
-# ---- landed feed ---------------------------------------------------------
 
-DEDUPE_DELAY = "30 days"
+LATENESS = "timestampdiff(MICROSECOND, entered_at, received_at)"
 
 
-def dedupe_entries_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str,
-                          trigger: dict | None = None, delay: str = DEDUPE_DELAY) -> StreamingQuery:
-    """Land the feed append-only with each entry_id once; nothing is dropped for
-    lateness of its event time (the watermark runs on arrival time)."""
-    src = read_feed(spark, feed)
-    out = src.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["entry_id"]) \
-        .select(*[f.name for f in MARK_ENTRIES.fields])
-    return _start(out, checkpoint, trigger or {"availableNow": True}, sink=sink)
+def on_time(entries: DataFrame, limit_hours: int) -> DataFrame:
+    """Entries with an event time that arrived within the limit."""
+    return entries.where(F.col("entered_at").isNotNull() & (F.expr(LATENESS) <= F.lit(limit_hours * 3600 * 1_000_000)))
 
 
 def late_entries_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str,
-                        trigger: dict | None = None, limit_hours: int = 24,
-                        delay: str = DEDUPE_DELAY) -> StreamingQuery:
+                        trigger: dict | None = None, limit_hours: int = 24) -> StreamingQuery:
     """Side output: entries without an event time or arriving after the lateness limit."""
-    src = read_feed(spark, feed)
-    lateness = F.expr("timestampdiff(MICROSECOND, entered_at, received_at)")
-    late = src.where(F.col("entered_at").isNull() | (lateness > F.lit(limit_hours * 3600 * 1_000_000)))
-    out = late.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["entry_id"]).select(
+    late = read_feed(spark, feed).where(
+        F.col("entered_at").isNull() | (F.expr(LATENESS) > F.lit(limit_hours * 3600 * 1_000_000)))
+    out = once(late).select(
         "entry_id", "index_no", "centre_id", "entered_at", "received_at",
-        F.floor(lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
+        F.floor(F.expr(LATENESS) / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
         F.when(F.col("entered_at").isNull(), F.lit("no_event_time")).otherwise(F.lit("late")).alias("cause"))
     return _start(out, checkpoint, trigger or {"availableNow": True}, sink=sink)
 
 
 # ---- windowed counts -----------------------------------------------------
 
-def _on_time(src: DataFrame, limit_hours: int) -> DataFrame:
-    lateness = F.expr("timestampdiff(MICROSECOND, entered_at, received_at)")
-    return src.where(F.col("entered_at").isNotNull()
-                     & (lateness <= F.lit(limit_hours * 3600 * 1_000_000)))
+def landed(spark: SparkSession, out: str) -> DataFrame:
+    """The on-time entries landed so far; a batch written twice counts once."""
+    return once(spark.read.schema(MARK_ENTRIES).option("recursiveFileLookup", "true").parquet(os.path.join(out, "entries")))
+
+
+def hourly_counts(entries: DataFrame) -> DataFrame:
+    """Entries, distinct candidates and absent marks per centre and hour of event time."""
+    hour = F.date_trunc("hour", "entered_at").cast("timestamp_ntz")
+    return entries.groupBy("centre_id", hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("index_no").alias("candidates"),
+        F.count_if(F.col("mark").isNull()).alias("absent_marks")).select(
+        "centre_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "entries", "candidates", "absent_marks")
 
 
 def entry_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str,
-                        trigger: dict | None = None, limit_hours: int = 24,
-                        slack_hours: int = 1) -> StreamingQuery:
-    """Hourly entries, distinct candidates and absent marks per centre by event time.
+                        trigger: dict | None = None, limit_hours: int = 24) -> StreamingQuery:
+    """Land the on-time entries, and write each hour's counts once its lateness limit has passed.
 
-    Entries later than the limit are left out by an explicit rule (they go to
-    the late-entries side output); the watermark, a little longer than the
-    limit, only bounds the state.
+    The clock is the latest arrival so far.  An hour goes to ``<out>/closed`` in the batch that
+    moves the clock past its end plus the limit.  ``read_entry_counts`` gives the counts of all
+    hours, the open ones too, and takes in entries that files out of order bring after closing.
     """
-    src = _on_time(read_feed(spark, feed), limit_hours)
-    delay = f"{limit_hours + slack_hours} hours"
-    deduped = src.withWatermark("_event", delay).dropDuplicatesWithinWatermark(["entry_id"])
-    counts = deduped.groupBy("centre_id", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.size(F.collect_set("index_no")).cast("bigint").alias("candidates"),
-        F.count_if(F.col("mark").isNull()).alias("absent_marks"))
-    out_df = counts.select("centre_id", wall_clock(F.col("w.start")).alias("window_start"),
-                           wall_clock(F.col("w.end")).alias("window_end"),
-                           "entries", "candidates", "absent_marks")
-    return _start(out_df, checkpoint, trigger or {"availableNow": True}, mode="update",
-                  batch_fn=upsert_log_writer(out))
+    def batch(df: DataFrame, batch_id: int) -> None:
+        def clock(entries: DataFrame):
+            return entries.agg(F.max("received_at")).first()[0]
+
+        before = clock(landed(spark, out)) if batch_id else None
+        df.write.parquet(batch_path(os.path.join(out, "entries"), batch_id))
+        now = clock(landed(spark, out))
+        closes = F.date_trunc("hour", "entered_at").cast("timestamp_ntz") + F.expr(f"INTERVAL {limit_hours + 1} HOUR")
+        due = closes <= F.lit(now).cast("timestamp_ntz")
+        if before is not None:
+            due = due & (closes > F.lit(before).cast("timestamp_ntz"))
+        hourly_counts(landed(spark, out).where(due)).write.parquet(batch_path(os.path.join(out, "closed"), batch_id))
+
+    return _start(once(on_time(read_feed(spark, feed), limit_hours)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
 def read_entry_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["centre_id", "window_start"]).select(
-        "centre_id", "window_start", "window_end", "entries", "candidates", "absent_marks")
+    return hourly_counts(landed(spark, out))
 
 
 def operator_activity_stream(spark: SparkSession, feed: str, out: str, checkpoint: str,
                              trigger: dict | None = None, limit_days: int = 7) -> StreamingQuery:
-    """Daily entries, distinct papers, corrections and re-scrutiny entries per operator."""
-    src = _on_time(read_feed(spark, feed), limit_days * 24)
-    deduped = src.withWatermark("_event", f"{limit_days + 1} days").dropDuplicatesWithinWatermark(["entry_id"])
-    daily = deduped.groupBy("operator", F.window("_event", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.size(F.collect_set(F.struct("index_no", "slot", "part"))).cast("bigint").alias("papers"),
-        F.count_if(F.lower(F.col("reason")) == "correction").alias("corrections"),
-        F.count_if(F.col("reason") == "rescrutiny").alias("rescrutiny"))
-    out_df = daily.select("operator", F.to_date(wall_clock(F.col("w.start"))).alias("day"),
-                          "entries", "papers", "corrections", "rescrutiny")
-    return _start(out_df, checkpoint, trigger or {"availableNow": True}, mode="update",
-                  batch_fn=upsert_log_writer(out))
+    """Land the entries that count towards the operators' days."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.parquet(batch_path(os.path.join(out, "entries"), batch_id))
+
+    return _start(once(on_time(read_feed(spark, feed), limit_days * 24)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
 def read_operator_activity(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["operator", "day"]).select(
-        "operator", "day", "entries", "papers", "corrections", "rescrutiny")
+    """Daily entries, distinct papers, corrections and re-scrutiny entries per operator."""
+    return landed(spark, out).groupBy("operator", F.to_date("entered_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("index_no", "slot", "part").alias("papers"),
+        F.count_if(F.lower(F.col("reason")) == "correction").alias("corrections"),
+        F.count_if(F.col("reason") == "rescrutiny").alias("rescrutiny"))
 
 
 # ---- maintained marks table and live top lists ---------------------------
@@ -189,7 +178,7 @@ def apply_entries_stream(spark: SparkSession, feed: str, students: DataFrame, ma
     """
     from cohortrank.operators import feed as feed_ops
 
-    src = read_feed(spark, feed).drop("_event", "_arrival")
+    src = read_feed(spark, feed)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         valid = F.col("slot").between(1, 3) & F.col("part").between(1, 2)

@@ -96,3 +96,17 @@ def test_replace_semantics(spark):
     assert got == {1: ("new", "dump"), 5: ("old5", "table"), 6: ("replaced", "dump")}
     reasons = sorted((r.ordinal, r.reason) for r in rejected.collect())
     assert reasons == [(2, "duplicate_key"), (3, "duplicate_key"), (5, "district_id_ranking"), (6, "field_count")]
+
+
+def test_statements_end_and_values_hold_any_character(spark):
+    # Made-up dump text: line separators inside names, and a comment that looks like a tuple.
+    lines = CREATE + [
+        "INSERT INTO `tbl_exam_centres` VALUES (1,'a b',5),(2,'c\u0085d',5);",
+        "(3,'in a comment',5)",
+        "INSERT INTO `tbl_exam_centres` VALUES",
+        "(4,'x; y',5),",
+        "(5,'z',5);",
+        "(6,'after the end',5)",
+    ]
+    got = sorted((r.ordinal, r.fields[1]) for r in sql_dump.load_sql_dump(lines_frame(spark, {"a.sql": lines})).collect())
+    assert got == [(1, "a b"), (2, "c\u0085d"), (3, "x; y"), (4, "z")]

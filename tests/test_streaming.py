@@ -1,5 +1,6 @@
 """Streams stopped and restarted mid-feed give the same tables as one batch run."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -56,3 +57,31 @@ def test_maintained_marks_equal_batch_merge_after_restart(spark, sf0001, tmp_pat
     got = fs.maintained_marks(spark, t.students, t.marks, out)
     want = feed.apply_mark_entries(t.students, t.marks, spark.read.schema(MARK_ENTRIES).parquet(feed_dir))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def hours(rows):
+    return sorted(((r.centre_id, r.window_start, r.entries, r.candidates, r.absent_marks) for r in rows), key=str)
+
+
+def test_late_files_and_fast_clocks_lose_nothing(spark, tmp_path):
+    # Made-up entries: one keyed on a clock days ahead, an old file that arrives last, a resent copy.
+    def entry(i, entered, received, index=1):
+        return (i, index, 1, 1, 50.0, entered, received, 7, "op", None)
+
+    day = lambda d, h=0: dt.datetime(2026, 10, d, h, 30)
+    files = [[entry(1, day(1), day(1, 1)), entry(2, day(9), day(1, 2))], [entry(3, day(2), day(2, 1), 2), entry(1, day(1), day(1, 1))],
+             [entry(4, day(20), day(20, 1))], [entry(5, day(1), day(1, 3), 2), entry(6, None, day(1, 3)), entry(7, day(1), day(3))]]
+    feed_dir, out = str(tmp_path / "feed"), {k: str(tmp_path / k) for k in ("landed", "late", "counts", "days")}
+    for rows in files:
+        spark.createDataFrame(rows, MARK_ENTRIES).coalesce(1).write.mode("append").parquet(feed_dir)
+        for name, start in (("landed", fs.dedupe_entries_stream), ("late", fs.late_entries_stream),
+                            ("counts", fs.entry_counts_stream), ("days", fs.operator_activity_stream)):
+            start(spark, feed_dir, out[name], out[name] + "-checkpoint").awaitTermination()
+    assert sorted(r.entry_id for r in spark.read.parquet(out["landed"]).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted((r.entry_id, r.cause) for r in spark.read.parquet(out["late"]).collect()) == [(6, "no_event_time"), (7, "late")]
+    assert hours(fs.read_entry_counts(spark, out["counts"]).collect()) == sorted([
+        (7, dt.datetime(2026, 10, 1), 2, 2, 0), (7, dt.datetime(2026, 10, 9), 1, 1, 0), (7, dt.datetime(2026, 10, 2), 1, 1, 0),
+        (7, dt.datetime(2026, 10, 20), 1, 1, 0)], key=str)
+    closed = spark.read.parquet(out["counts"] + "/closed").select("window_start").collect()
+    assert sorted(r[0].day for r in closed) == [1, 2, 9]
+    assert sum(r.entries for r in fs.read_operator_activity(spark, out["days"]).collect()) == 6
