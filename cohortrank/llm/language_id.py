@@ -81,7 +81,7 @@ class PieceModels:
         """For each word, end and piece length the piece that ends there."""
         ids = np.full((*words.shape, PIECE), len(self.keys), np.int32)
         wide = words.astype(np.uint64)
-        for n in range(1, PIECE + 1):
+        for n in range(1, min(PIECE, words.shape[1]) + 1):
             key = np.full((len(words), words.shape[1] - n + 1), n << 56, np.uint64)
             for i in range(n):
                 key |= wide[:, i:i + key.shape[1]] << np.uint64(8 * i)
@@ -192,7 +192,7 @@ def identify(docs: DataFrame, models: PieceModels, text: str = "text") -> DataFr
             if models.languages:
                 *words, row, owner = distinct_words(texts)
                 by_word = known.score(*words)[row]
-                total = np.stack([np.bincount(owner, by_word[:, k], len(texts)) for k in range(by_word.shape[1])], axis=1)
+                total = np.stack([np.bincount(owner, by_word[:, k], len(texts)) for k in range(by_word.shape[1])], axis=1).astype(float)
                 seen = np.bincount(owner, minlength=len(texts))
                 total *= (np.minimum(seen, EVIDENCE) / np.maximum(seen, 1))[:, None]
                 share = np.exp(total - total.max(axis=1, keepdims=True))

@@ -7,7 +7,7 @@ or removing a paragraph adds or subtracts its vector, without reading the rest.
 A vector has two parts.  ``EXACT`` 64-bit lanes are a hash of the whole paragraph; sums of them are
 equal only for equal paragraphs.  ``NEAR`` 16-bit lanes hold a sketch of the paragraph's byte
 grams, each adding or subtracting one in one lane; inner products of such sums estimate how much
-two documents share.  One gram occurring over 32,000 times in a text may wrap its lane, which
+two documents share; a gram that recurs weighs as the square of its count.  One gram occurring over 32,000 times in a text may wrap its lane, which
 blurs that text's likeness to others but not equality.
 """
 
