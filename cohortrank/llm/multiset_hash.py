@@ -99,18 +99,19 @@ def fingerprints(docs: DataFrame, text: str = "text", fingerprint: str = "finger
     return out.mapInArrow(run, T.StructType([*out.schema.fields, T.StructField(fingerprint, T.BinaryType())]))
 
 
-def in_order(docs: DataFrame, doc_id: str) -> DataFrame:
+def in_order(docs: DataFrame, doc_id: str, ids: DataFrame) -> DataFrame:
     """Deal documents to tasks in ranges of their ids, sorted, so that each row is followed by the next.
 
     Adds ``follows``: true for a copy of the document that follows the range, which ends it; the
     first document of all follows the last.  Ranges begin at ids that occur, found as approximate
     quantiles, so which document ends a range is known beforehand.  A missing id comes first, and
-    equal ids are ordered by text.
+    equal ids are ordered by text.  The quantiles are taken from ``ids``, which has the same ids and
+    costs nothing to read.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
-    found = docs.agg(F.min(key).alias("least"), F.percentile_approx(key, [i / (4 * n) for i in range(1, 4 * n)], 40 * n).alias("cuts")).first()
+    found = ids.agg(F.min(key).alias("least"), F.percentile_approx(key, [i / (4 * n) for i in range(1, 4 * n)], 40 * n).alias("cuts")).first()
     bounds = np.array(sorted({found["least"] or 0, *(found["cuts"] or [])}), np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,4 +172,4 @@ def with_edits(docs: DataFrame) -> DataFrame:
             kept = kept[-1:]
 
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return in_order(fingerprints(own), "doc_id").mapInArrow(edit, schema)
+    return in_order(fingerprints(own), "doc_id", own.select("doc_id")).mapInArrow(edit, schema)
