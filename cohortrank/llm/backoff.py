@@ -26,11 +26,11 @@ LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uin
 WORD_BYTE = ~((_byte == 32) | ((_byte >= 9) & (_byte <= 13)))
 
 
-def pairs_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, pair, n): each document's distinct pairs of neighbouring words and how often they occur.
+def grams_of(docs: DataFrame, doc_id: str, text: str, name: str) -> DataFrame:
+    """(doc_id, name, n): each document's distinct words, or pairs of neighbours, and how often they occur.
 
-    A pair holds two 32-bit word hashes, the first word's in the upper half.  A document's first
-    word is paired with 0.
+    ``name`` is ``word`` or ``pair``.  A word is a 32-bit hash; a pair holds two, the first word's
+    in the upper half.  A document's first word is paired with 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.slices(batches, "text"):
@@ -41,8 +41,10 @@ def pairs_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 continue
             word = (buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(32)).astype(np.uint64)
             owner = np.searchsorted(offsets, starts, side="right") - 1
-            first = np.diff(owner, prepend=-1) > 0
-            pair = np.where(first, np.uint64(0), np.concatenate([[np.uint64(0)], word[:-1]])) << np.uint64(32) | word
+            pair = word
+            if name == "pair":
+                first = np.diff(owner, prepend=-1) > 0
+                pair = np.where(first, np.uint64(0), np.concatenate([[np.uint64(0)], word[:-1]])) << np.uint64(32) | word
             order = np.lexsort((pair, owner))
             pair, owner = pair[order], owner[order]
             at = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])]))
@@ -50,10 +52,10 @@ def pairs_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             for i in range(0, len(at), 100_000):
                 part = at[i:i + 100_000]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[part])), pa.array(pair[part].view(np.int64), pa.int64()),
-                                                  pa.array(n[i:i + 100_000], pa.int32())], ["doc_id", "pair", "n"])
+                                                  pa.array(n[i:i + 100_000], pa.int32())], ["doc_id", name, "n"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, pair long, n int")
+    return rows.mapInArrow(run, f"doc_id long, {name} long, n int")
 
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -62,18 +64,21 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     Counts are over all documents given.  A document without words has score null; rows with one
     id are scored together.
     """
-    pairs = pairs_of(docs, doc_id, text)
-    second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word")
+    # Dealt by pair once, for counting and for joining the counts back.  A document has each pair
+    # once, so no pair has more rows than there are documents.
+    pairs = grams_of(docs, doc_id, text, "pair").repartition("pair")
+    words = grams_of(docs, doc_id, text, "word")
+    second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     by_pair = pairs.groupBy("pair").agg(F.sum("n").alias("count"))
-    by_word = by_pair.groupBy(second).agg(F.sum("count").alias("count")).checkpoint()
+    by_word = words.groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
     total = by_word.agg(F.sum("count")).first()[0] or 1
     backed = by_word.select("word", F.log(BACKOFF * F.col("count") / total).alias("backed"), F.log("count").alias("log_count"))
     often = by_pair.where((F.col("count") >= LEAST_PAIRS) & (F.shiftrightunsigned("pair", 32) != 0))
     gains = (often.withColumn("word", second).join(backed.select("word", "backed"), "word").drop("word")
              .withColumn("word", F.shiftrightunsigned("pair", 32)).join(backed.select("word", "log_count"), "word")
              .select("pair", (F.log("count") - F.col("log_count") - F.col("backed")).alias("gain")))
-    words = pairs.groupBy("doc_id", second).agg(F.sum("n").alias("n")).join(backed, "word").select(
-        "doc_id", "n", (F.col("n") * F.col("backed")).alias("part"))
+    words = words.join(backed, "word").select(
+        "doc_id", F.col("n").cast("long").alias("n"), (F.col("n") * F.col("backed")).alias("part"))
     gained = pairs.join(gains, "pair").select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("gain")).alias("part"))
     sums = words.unionByName(gained).groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("part").alias("part"))
     return docs.select(F.col(doc_id).cast("long").alias("doc_id")).join(sums, "doc_id", "left").select(
