@@ -1,12 +1,13 @@
 """How usual a text's word pairs are in the corpus, as a stupid-backoff language model.
 
 A word w after v scores count(v w) / count(v) if the pair occurs often enough, else ``BACKOFF``
-times count(w) / all words.  Counts and scores are relational: documents are exploded into word
-pairs, count tables are partitioned by the hash of their pair or word and joined back, and the
-logarithms are summed per document.
+times count(w) / all words.  A document's score is a sum, so it's split in two: every word's
+backed-off part, and what each pair that occurs often enough gains over that.
 
-Since a document's score is a sum, it's split in two: every word's backed-off part, joined by word,
-and for pairs that occur often enough what the pair gains over that, joined by pair.
+Counts and scores are relational: documents are exploded into grams, counts are dealt by the hash of
+the gram and joined back, and the logarithms are summed per document.  Grams with a fixed share of
+the corpus or more are few, whatever its size: every task holds their values, so only rarer ones,
+none of which fills a partition, are exploded and shuffled.
 """
 
 from __future__ import annotations
@@ -17,69 +18,124 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohortrank.functions.frames import scratch_path
 from cohortrank.llm import buffers
 
 BACKOFF, LEAST_PAIRS = 0.4, 2
+#: A gram is common if it makes up one in so many words or more; so there are no more common words, or pairs, than this.
+COMMON = 1 << 22
+ROWS = 200_000
 _byte = np.arange(256)
 LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 WORD_BYTE = ~((_byte == 32) | ((_byte >= 9) & (_byte <= 13)))
 
 
-def grams_of(docs: DataFrame, doc_id: str, text: str, name: str) -> DataFrame:
-    """(doc_id, name, n): each document's distinct words, or pairs of neighbours, and how often they occur.
+def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of (doc_id, text): the ids, and for each word its document's place, itself and its pair.
 
-    ``name`` is ``word`` or ``pair``.  A word is a 32-bit hash; a pair holds two, the first word's
-    in the upper half.  A document's first word is paired with 0.
+    A word is a 32-bit hash above 0.  A pair holds two, the first word's in the upper half; it's 0 for a
+    document's first word.
     """
+    for batch in buffers.slices(batches, "text", 2 * buffers.SLICE_BYTES):
+        data, offsets = buffers.flat(buffers.text_array(batch, "text"))
+        inside = WORD_BYTE[data]
+        starts, _ = buffers.runs(inside, offsets)
+        word = np.maximum(buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(32), np.uint64(1))
+        owner = np.searchsorted(offsets, starts, side="right") - 1
+        pair = np.zeros(len(word), np.uint64)
+        pair[1:] = np.where(owner[1:] == owner[:-1], word[:-1] << np.uint64(32) | word[1:], np.uint64(0))
+        yield batch.column(0), owner, word, pair
+
+
+def rows_of(columns: dict[str, np.ndarray | pa.Array]) -> Iterator[pa.RecordBatch]:
+    whole = pa.table(columns)
+    yield from whole.to_batches(max_chunksize=ROWS)
+
+
+def tallies(docs: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
+    """(gram, count) over all documents: the given pairs, or all words and such pairs as may be common.
+
+    The latter pairs count only where a slice of text repeats them, so they may have more.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in buffers.slices(batches, "text"):
-            data, offsets = buffers.flat(buffers.text_array(batch, "text"))
-            inside = WORD_BYTE[data]
-            starts, _ = buffers.runs(inside, offsets)
-            if not len(starts):
-                continue
-            word = (buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(32)).astype(np.uint64)
-            owner = np.searchsorted(offsets, starts, side="right") - 1
-            pair = word
-            if name == "pair":
-                first = np.diff(owner, prepend=-1) > 0
-                pair = np.where(first, np.uint64(0), np.concatenate([[np.uint64(0)], word[:-1]])) << np.uint64(32) | word
-            order = np.lexsort((pair, owner))
-            pair, owner = pair[order], owner[order]
-            at = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])]))
-            n = np.diff(at, append=len(pair))
-            for i in range(0, len(at), 100_000):
-                part = at[i:i + 100_000]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[part])), pa.array(pair[part].view(np.int64), pa.int64()),
-                                                  pa.array(n[i:i + 100_000], pa.int32())], ["doc_id", name, "n"])
+        for _, _, word, pair in grams(batches):
+            found, n = np.unique(pair[pair > 0], return_counts=True)
+            if shared.value is None:
+                words, n_words = np.unique(word, return_counts=True)
+                often = n > max(1, len(word) // COMMON)
+                found, n = np.concatenate([words, found[often]]), np.concatenate([n_words, n[often]])
+            else:
+                wanted = np.isin(found, shared.value, assume_unique=True)
+                found, n = found[wanted], n[wanted]
+            yield from rows_of({"gram": found.view(np.int64), "n": n})
+
+    return docs.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("count"))
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"doc_id long, {name} long, n int")
+
+def gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """(gram, value): what each pair of (gram, count) that occurs often enough adds to its second word's part."""
+    often = pairs.where(F.col("count") >= LEAST_PAIRS).select(
+        "gram", F.log("count").alias("log_count"), F.shiftrightunsigned("gram", 32).alias("first"),
+        F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"))
+    return (often.join(words.select(F.col("gram").alias("second"), "value"), "second")
+            .join(words.select(F.col("gram").alias("first"), F.log("count").alias("log_first")), "first")
+            .select("gram", (F.col("log_count") - F.col("log_first") - F.col("value")).alias("value")))
+
+
+class Values:
+    """Values of common grams, looked up by binary search; a gram that isn't common has NaN."""
+
+    def __init__(self, rows: DataFrame):
+        found = rows.select("gram", "value").toArrow()
+        keys = np.append(found["gram"].to_numpy().view(np.uint64), np.uint64(0))
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.append(found["value"].to_numpy(), 0.0)[order]
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        asked, back = np.unique(grams, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
+        return np.where(self.keys[at] == asked, self.values[at], np.nan)[back]
 
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document ``n_words`` and ``score``, the mean natural logarithm of its words' scores.
+    """Per id ``n_words`` and ``score``, the mean natural logarithm of its words' scores.
 
-    Counts are over all documents given.  A document without words has score null; rows with one
-    id are scored together.
+    Counts are over all documents given.  A document without words, or with a null text, has score
+    null; rows with one id, or none, are scored together.
     """
-    # Dealt by pair once, for counting and for joining the counts back.  A document has each pair
-    # once, so no pair has more rows than there are documents.
-    pairs = grams_of(docs, doc_id, text, "pair").repartition("pair")
-    words = grams_of(docs, doc_id, text, "word")
-    second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
-    by_pair = pairs.groupBy("pair").agg(F.sum("n").alias("count"))
-    by_word = words.groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
-    total = by_word.agg(F.sum("count")).first()[0] or 1
-    backed = by_word.select("word", F.log(BACKOFF * F.col("count") / total).alias("backed"), F.log("count").alias("log_count"))
-    often = by_pair.where((F.col("count") >= LEAST_PAIRS) & (F.shiftrightunsigned("pair", 32) != 0))
-    gains = (often.withColumn("word", second).join(backed.select("word", "backed"), "word").drop("word")
-             .withColumn("word", F.shiftrightunsigned("pair", 32)).join(backed.select("word", "log_count"), "word")
-             .select("pair", (F.log("count") - F.col("log_count") - F.col("backed")).alias("gain")))
-    words = words.join(backed, "word").select(
-        "doc_id", F.col("n").cast("long").alias("n"), (F.col("n") * F.col("backed")).alias("part"))
-    gained = pairs.join(gains, "pair").select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("gain")).alias("part"))
-    sums = words.unionByName(gained).groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("part").alias("part"))
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id")).join(sums, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("part") / F.col("n_words")).alias("score"))
+    spark = docs.sparkSession
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    path, is_word = scratch_path(spark, "gram-counts"), F.col("is_word")
+    tallies(rows).withColumn("is_word", F.shiftrightunsigned("gram", 32) == 0).write.parquet(path)
+    counts = spark.read.parquet(path)
+    total = counts.where(is_word).agg(F.sum("count")).first()[0] or 1
+    is_common = F.col("count") >= total / COMMON
+    words = counts.where(is_word).withColumn("value", F.log(BACKOFF * F.col("count") / total))
+    pairs = np.sort(counts.where(~is_word & is_common).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+    common = spark.sparkContext.broadcast((Values(words.where(is_common)), Values(gains(tallies(rows, pairs), words))))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, owner, word, pair in grams(batches):
+            part = np.nan_to_num(common.value[0].of(word)) + np.nan_to_num(common.value[1].of(pair))
+            yield from rows_of({"doc_id": ids, "n_words": np.bincount(owner, minlength=len(ids)), "part": np.bincount(owner, part, len(ids)).astype(float)})
+
+    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, owner, word, pair in grams(batches):
+            rare = [np.isnan(values.of(x)) for values, x in zip(common.value, (word, pair))]
+            of = np.concatenate([owner[x] for x in rare])
+            order = np.argsort(of, kind="stable")
+            yield from rows_of({"doc_id": ids.take(pa.array(of[order])), "gram": np.concatenate([word[rare[0]], pair[rare[1]]])[order].view(np.int64)})
+
+    # Dealt by gram once, for counting and for joining the values back: a count that reads the ids
+    # too needs the same columns as the join, so Spark reuses the shuffle.
+    exploded = rows.mapInArrow(rarer, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("gram", T.LongType(), False)])).repartition("gram")
+    counted = exploded.groupBy("gram").agg((F.count("doc_id") + F.count_if(F.col("doc_id").isNull())).alias("count"))
+    values = gains(counted, words).unionByName(words.where(~is_common).select("gram", "value"))
+    rest = exploded.join(values, "gram").select("doc_id", F.lit(0).cast("long").alias("n_words"), F.col("value").alias("part"))
+    sums = rows.mapInArrow(summed, "doc_id long, n_words long, part double").unionByName(rest)
+    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("part").alias("part")).select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("part") / F.col("n_words")).alias("score"))
