@@ -78,12 +78,15 @@ def tallies(docs: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
 
 def gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """(gram, value): what each pair of (gram, count) that occurs often enough adds to its second word's part."""
-    often = pairs.where(F.col("count") >= LEAST_PAIRS).select(
-        "gram", F.log("count").alias("log_count"), F.shiftrightunsigned("gram", 32).alias("first"),
-        F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"))
-    return (often.join(words.select(F.col("gram").alias("second"), "value"), "second")
-            .join(words.select(F.col("gram").alias("first"), F.log("count").alias("log_first")), "first")
-            .select("gram", (F.col("log_count") - F.col("log_first") - F.col("value")).alias("value")))
+    often = F.col("count") >= LEAST_PAIRS
+    words = words.where(often)  # a pair occurs no more often than its words
+    second = words.select(F.col("gram").alias("second"), "value")
+    first = words.select(F.col("gram").alias("first"), F.log("count").alias("log_first"))
+    # The words are taken from the pair in the join conditions, so that no shuffle carries them twice.
+    return (pairs.where(often).join(second, F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("second"))
+            .select("gram", (F.log("count") - F.col("value")).alias("value"))
+            .join(first, F.shiftrightunsigned("gram", 32) == F.col("first"))
+            .select("gram", (F.col("value") - F.col("log_first")).alias("value")))
 
 
 class Values:
