@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from cohortrank.llm import buffers, samples
 
 DIMENSIONS, FREQUENT, HIDDEN, EPOCHS = 48, 2000, 24, 400
+POOLED_TEXTS = 100
 SAMPLE_PER_LABEL = 1500
 
 _byte = np.arange(256)
@@ -135,7 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     rows = chosen.merge(known, on=doc_id)
     texts = pa.array(rows[text].fillna(""), pa.large_string())
     vectors = WordVectors(texts)
-    x = vectors.pooled(texts) if len(rows) else np.zeros((1, DIMENSIONS))
+    # In parts, since pooling holds a vector for every word.
+    x = np.concatenate([vectors.pooled(texts[i:i + POOLED_TEXTS]) for i in range(0, len(texts), POOLED_TEXTS)] or [np.zeros((1, DIMENSIONS))])
     return vectors, Network(x, rows[label].to_numpy(float) if len(rows) else np.full(1, 0.5))
 
 
