@@ -96,13 +96,18 @@ def test_longest_url_rule_wins(spark, monkeypatch):
     assert url_rules.judge(pages, []).where("verdict = 'block'").count() == 0
 
 
-def test_backoff_scores(spark):
-    rows = {1: "a b a b", 2: "A c", 3: None, 4: ""}
+@pytest.mark.parametrize("common", [backoff.COMMON, 4, 1])
+def test_backoff_scores(spark, monkeypatch, common):
+    """Whether all grams, some or none count as common, the scores are the same."""
+    monkeypatch.setattr(backoff, "COMMON", common)
+    rows = {1: "a b a b", 2: "A c", 3: None, 4: "", None: "c a b"}
     words = {i: (t or "").lower().split() for i, t in rows.items()}
     flat = [w for x in words.values() for w in x]
     pairs = [p for x in words.values() for p in zip(x, x[1:])]
     frame = spark.createDataFrame([*rows.items()], "doc_id long, text string")
-    for r in backoff.score(frame).collect():
+    got = backoff.score(frame).collect()
+    assert len(got) == len(rows) and backoff.score(frame.limit(0)).count() == 0
+    for r in got:
         x = words[r.doc_id]
         parts = [math.log(pairs.count((v, w)) / flat.count(v) if v and pairs.count((v, w)) >= backoff.LEAST_PAIRS
                           else backoff.BACKOFF * flat.count(w) / len(flat)) for v, w in zip([None, *x], x)]
