@@ -1,8 +1,10 @@
 """How usual a text's word pairs are in the corpus, as a stupid-backoff language model.
 
-A word w after v scores count(v w) / count(v) if the pair occurs often enough, else ``BACKOFF``
-times count(w) / all words.  A document's score is a sum, so it's split in two: every word's
-backed-off part, and what each pair that occurs often enough gains over that.
+A word w after v scores count(v w) / count(v); a word that no counted pair leads to scores ``BACKOFF``
+times count(w) / all words.  The corpus scored is the corpus counted, so every pair has a count and only
+a document's first word is backed off.  In the sum of logarithms the first word's count then cancels
+out: what remains is the pairs' logarithms less those of the words between the first and the last.
+So a gram's part depends on its own count alone, and no pair has to be joined with its words.
 
 Counts and scores are relational: documents are exploded into grams, counts are dealt by the hash of
 the gram and joined back, and the logarithms are summed per document.  Grams with a fixed share of
@@ -23,19 +25,21 @@ from pyspark.sql import types as T
 from cohortrank.functions.frames import scratch_path
 from cohortrank.llm import buffers
 
-BACKOFF, LEAST_PAIRS = 0.4, 2
+BACKOFF = 0.4
 #: A gram is common if it makes up one in so many words or more; so there are no more common words, or pairs, than this.
 COMMON = 1 << 22
 ROWS = 200_000
 _byte = np.arange(256)
 LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 WORD_BYTE = ~((_byte == 32) | ((_byte >= 9) & (_byte <= 13)))
+#: Bits that tell what a gram is: a pair, or a word that is a whole document.
+PAIR, LONE = np.uint64(1 << 63), np.uint64(1 << 62)
 
 
 def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of (doc_id, text): the ids, and for each word its document's place, itself and its pair.
 
-    A word is a 32-bit hash above 0.  A pair holds two, the first word's in the upper half; it's 0 for a
+    A word is a 32-bit hash above 0.  A pair is a hash of two words, marked by ``PAIR``; it's 0 for a
     document's first word.
     """
     for batch in buffers.slices(batches, "text", 2 * buffers.SLICE_BYTES):
@@ -45,7 +49,8 @@ def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
         word = np.maximum(buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(32), np.uint64(1))
         owner = np.searchsorted(offsets, starts, side="right") - 1
         pair = np.zeros(len(word), np.uint64)
-        pair[1:] = np.where(owner[1:] == owner[:-1], word[:-1] << np.uint64(32) | word[1:], np.uint64(0))
+        both = buffers.mixed(word[:-1] * buffers.powers(buffers.MULTIPLIER, 2)[1] + word[1:])
+        pair[1:] = np.where(owner[1:] == owner[:-1], both | PAIR, np.uint64(0))
         yield batch.column(0), owner, word, pair
 
 
@@ -76,17 +81,11 @@ def tallies(docs: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
     return docs.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("count"))
 
 
-def gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """(gram, value): what each pair of (gram, count) that occurs often enough adds to its second word's part."""
-    often = F.col("count") >= LEAST_PAIRS
-    words = words.where(often)  # a pair occurs no more often than its words
-    second = words.select(F.col("gram").alias("second"), "value")
-    first = words.select(F.col("gram").alias("first"), F.log("count").alias("log_first"))
-    # The words are taken from the pair in the join conditions, so that no shuffle carries them twice.
-    return (pairs.where(often).join(second, F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("second"))
-            .select("gram", (F.log("count") - F.col("value")).alias("value"))
-            .join(first, F.shiftrightunsigned("gram", 32) == F.col("first"))
-            .select("gram", (F.col("value") - F.col("log_first")).alias("value")))
+def signs(pair: np.ndarray) -> np.ndarray:
+    """How each word's own logarithm counts: -1 between two words, 1 if it is alone, else 0."""
+    after = np.zeros(len(pair), bool)
+    after[:-1] = pair[1:] > 0
+    return np.where(pair > 0, -1 * after, 1 * ~after)
 
 
 class Values:
@@ -112,23 +111,27 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    path, is_word = scratch_path(spark, "gram-counts"), F.col("is_word")
-    tallies(rows).withColumn("is_word", F.shiftrightunsigned("gram", 32) == 0).write.parquet(path)
+    path, is_word = scratch_path(spark, "gram-counts"), F.col("gram") > 0
+    tallies(rows).write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.where(is_word).agg(F.sum("count")).first()[0] or 1
     is_common = F.col("count") >= total / COMMON
-    words = counts.where(is_word).withColumn("value", F.log(BACKOFF * F.col("count") / total))
+    words = counts.where(is_word).withColumn("value", F.log("count"))
     pairs = np.sort(counts.where(~is_word & is_common).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
-    common = spark.sparkContext.broadcast((Values(words.where(is_common)), Values(gains(tallies(rows, pairs), words))))
+    common = spark.sparkContext.broadcast((Values(words.where(is_common)), Values(tallies(rows, pairs).withColumn("value", F.log("count")))))
+    first = np.log(BACKOFF / total)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owner, word, pair in grams(batches):
-            part = np.nan_to_num(common.value[0].of(word)) + np.nan_to_num(common.value[1].of(pair))
+            part = signs(pair) * np.nan_to_num(common.value[0].of(word)) + np.nan_to_num(common.value[1].of(pair)) + first * (pair == 0)
             yield from rows_of({"doc_id": ids, "n_words": np.bincount(owner, minlength=len(ids)), "part": np.bincount(owner, part, len(ids)).astype(float)})
 
     def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owner, word, pair in grams(batches):
+            sign = signs(pair)
             rare = [np.isnan(values.of(x)) for values, x in zip(common.value, (word, pair))]
+            rare[0] &= sign != 0
+            word = np.where(sign > 0, word | LONE, word)
             of = np.concatenate([owner[x] for x in rare])
             order = np.argsort(of, kind="stable")
             yield from rows_of({"doc_id": ids.take(pa.array(of[order])), "gram": np.concatenate([word[rare[0]], pair[rare[1]]])[order].view(np.int64)})
@@ -137,7 +140,11 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     # too needs the same columns as the join, so Spark reuses the shuffle.
     exploded = rows.mapInArrow(rarer, T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("gram", T.LongType(), False)])).repartition("gram")
     counted = exploded.groupBy("gram").agg((F.count("doc_id") + F.count_if(F.col("doc_id").isNull())).alias("count"))
-    values = gains(counted, words).unionByName(words.where(~is_common).select("gram", "value"))
+    rare_words = words.where(~is_common)
+    own = rare_words.select("gram", (-F.col("value")).alias("own")).unionByName(
+        rare_words.select(F.col("gram").bitwiseOR(F.lit(int(LONE))).alias("gram"), F.col("value").alias("own")))
+    # A word's count is the one over all its places, not over those exploded.
+    values = counted.join(own, "gram", "left").select("gram", F.coalesce("own", F.log("count")).alias("value"))
     rest = exploded.join(values, "gram").select("doc_id", F.lit(0).cast("long").alias("n_words"), F.col("value").alias("part"))
     sums = rows.mapInArrow(summed, "doc_id long, n_words long, part double").unionByName(rest)
     return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("part").alias("part")).select(

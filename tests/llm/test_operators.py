@@ -100,7 +100,7 @@ def test_longest_url_rule_wins(spark, monkeypatch):
 def test_backoff_scores(spark, monkeypatch, common):
     """Whether all grams, some or none count as common, the scores are the same."""
     monkeypatch.setattr(backoff, "COMMON", common)
-    rows = {1: "a b a b", 2: "A c", 3: None, 4: "", None: "c a b"}
+    rows = {1: "a b a b", 2: "A c", 3: None, 4: "", 5: "b", 6: "d", None: "c a b"}
     words = {i: (t or "").lower().split() for i, t in rows.items()}
     flat = [w for x in words.values() for w in x]
     pairs = [p for x in words.values() for p in zip(x, x[1:])]
@@ -109,7 +109,7 @@ def test_backoff_scores(spark, monkeypatch, common):
     assert len(got) == len(rows) and backoff.score(frame.limit(0)).count() == 0
     for r in got:
         x = words[r.doc_id]
-        parts = [math.log(pairs.count((v, w)) / flat.count(v) if v and pairs.count((v, w)) >= backoff.LEAST_PAIRS
+        parts = [math.log(pairs.count((v, w)) / flat.count(v) if (v, w) in pairs
                           else backoff.BACKOFF * flat.count(w) / len(flat)) for v, w in zip([None, *x], x)]
         assert r.n_words == len(x) and (r.score is None if not x else math.isclose(r.score, sum(parts) / len(x)))
 
