@@ -39,18 +39,19 @@ PAIR, LONE = np.uint64(1 << 63), np.uint64(1 << 62)
 def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of (doc_id, text): the ids, and for each word its document's place, itself and its pair.
 
-    A word is a 32-bit hash above 0.  A pair is a hash of two words, marked by ``PAIR``; it's 0 for a
-    document's first word.
+    A word is a hash of 62 bits, above 0, so that different words hardly ever share one however large
+    the corpus.  A pair is a hash of 63 bits of two words, marked by ``PAIR``; it's 0 for a document's
+    first word.
     """
     for batch in buffers.slices(batches, "text", 2 * buffers.SLICE_BYTES):
         data, offsets = buffers.flat(buffers.text_array(batch, "text"))
         inside = WORD_BYTE[data]
         starts, _ = buffers.runs(inside, offsets)
-        word = np.maximum(buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(32), np.uint64(1))
+        word = np.maximum(buffers.run_hashes(LOWER[data], inside, starts) >> np.uint64(2), np.uint64(1))
         owner = np.searchsorted(offsets, starts, side="right") - 1
         pair = np.zeros(len(word), np.uint64)
-        both = buffers.mixed(word[:-1] * buffers.powers(buffers.MULTIPLIER, 2)[1] + word[1:])
-        pair[1:] = np.where(owner[1:] == owner[:-1], both | PAIR, np.uint64(0))
+        pair[1:] = buffers.mixed(word[:-1] * buffers.powers(buffers.MULTIPLIER, 2)[1] + word[1:]) | PAIR
+        pair[1:] *= owner[1:] == owner[:-1]
         yield batch.column(0), owner, word, pair
 
 
@@ -85,7 +86,7 @@ def signs(pair: np.ndarray) -> np.ndarray:
     """How each word's own logarithm counts: -1 between two words, 1 if it is alone, else 0."""
     after = np.zeros(len(pair), bool)
     after[:-1] = pair[1:] > 0
-    return np.where(pair > 0, -1 * after, 1 * ~after)
+    return np.where(pair > 0, -after.astype(np.int8), (~after).astype(np.int8))
 
 
 class Values:
@@ -123,15 +124,16 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owner, word, pair in grams(batches):
-            part = signs(pair) * np.nan_to_num(common.value[0].of(word)) + np.nan_to_num(common.value[1].of(pair)) + first * (pair == 0)
-            yield from rows_of({"doc_id": ids, "n_words": np.bincount(owner, minlength=len(ids)), "part": np.bincount(owner, part, len(ids)).astype(float)})
+            part = signs(pair) * np.nan_to_num(common.value[0].of(word)) + np.nan_to_num(common.value[1].of(pair))
+            n = np.bincount(owner, minlength=len(ids))
+            yield from rows_of({"doc_id": ids, "n_words": n, "part": np.bincount(owner, part, len(ids)) + first * (n > 0)})
 
     def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owner, word, pair in grams(batches):
             sign = signs(pair)
             rare = [np.isnan(values.of(x)) for values, x in zip(common.value, (word, pair))]
             rare[0] &= sign != 0
-            word = np.where(sign > 0, word | LONE, word)
+            word[sign > 0] |= LONE
             of = np.concatenate([owner[x] for x in rare])
             order = np.argsort(of, kind="stable")
             yield from rows_of({"doc_id": ids.take(pa.array(of[order])), "gram": np.concatenate([word[rare[0]], pair[rare[1]]])[order].view(np.int64)})

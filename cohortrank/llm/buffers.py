@@ -79,7 +79,9 @@ def run_hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.n
     """A 64-bit hash of the bytes of each run that ``runs`` found."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    terms = np.where(inside, BYTE_VALUES[data], np.uint64(0)) * powers(MULTIPLIER, len(data))
+    terms = BYTE_VALUES[data]
+    terms *= inside
+    terms *= powers(MULTIPLIER, len(data))
     return mixed(np.add.reduceat(terms, starts) * powers(INVERSE, len(data))[starts])
 
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from cohortrank.llm import bpe, language_id, multiset_hash, quality, secret_scan, simhash, url_rules, winnowing
+from cohortrank.llm import backoff, bpe, language_id, multiset_hash, quality, secret_scan, simhash, url_rules, winnowing
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -110,6 +110,13 @@ def test_secret_forms_and_random_strings():
     assert secret_scan.find("token:secret: abcdefgh", ratios) == [(0, 0, 12)]
 
 
+def test_words_and_pairs_keep_their_own_hashes():
+    n = 600_000
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(map(str, range(n)))]})
+    (_, _, word, pair), = backoff.grams(iter([batch]))
+    assert len(np.unique(word)) == n and len(np.unique(pair)) == n
+
+
 def test_hosts_and_paths():
     assert [url_rules.host_and_path(u) for u in ("https://A.b/x/y?z#q", "x://H?/a", "nothing", None, "a://b://c/d")] == [
         ("a.b", "/x/y"), ("h", ""), ("", ""), ("", ""), ("b:", "//c/d")]
