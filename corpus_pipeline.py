@@ -17,6 +17,8 @@ from cohortrank.llm import bpe, language_id, queries, secret_scan, simhash, winn
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or letters."""
     models = language_id.train(docs.select("doc_id", "text", "lang"), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    if not models.languages:  # without labels nothing can be learned, which is no fault of the texts
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify(docs, models).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

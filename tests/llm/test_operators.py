@@ -126,6 +126,12 @@ def test_tokens_of_odd_rows(docs):
     assert got[20] == got[21] == 0 and got[22] == 30000
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "漢字", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, f"{PLAIN['en']} {' '.join(f'w{i}x{j}' for j in range(40))}", "en", "s", 1) for i in range(6)]
     rows += [(6, rows[2][1], "en", "s", 1), (7, "123", "en", "s", 1), (8, " ".join(f"item{j}" for j in range(12)), "en", "s", 1)]
