@@ -5,10 +5,10 @@ paragraphs' vectors, modulo powers of two.  So the order of paragraphs doesn't m
 or removing a paragraph adds or subtracts its vector, without reading the rest.
 
 A vector has two parts.  ``EXACT`` 64-bit lanes are a hash of the whole paragraph; sums of them are
-equal only for equal paragraphs.  ``NEAR`` 16-bit lanes hold a sketch of the paragraph's byte
+equal only for equal paragraphs.  ``NEAR`` 32-bit lanes hold a sketch of the paragraph's byte
 grams, each adding or subtracting one in one lane; inner products of such sums estimate how much
-two documents share; a gram that recurs weighs as the square of its count.  One gram occurring over 32,000 times in a text may wrap its lane, which
-blurs that text's likeness to others but not equality.
+two documents share; a gram that recurs weighs as the square of its count.  A lane holds counts up to two thousand
+million, more than a text has grams.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from cohortrank.llm import buffers
 
 EXACT, NEAR, GRAM = 8, 128, 8
-WIDTH = EXACT * 8 + NEAR * 2
+WIDTH = EXACT * 8 + NEAR * 4
 
 
 def vectors(texts: list[str], parts: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +35,7 @@ def vectors(texts: list[str], parts: bool = False) -> tuple[np.ndarray, np.ndarr
     then it is an empty paragraph.
     """
     data, offsets = buffers.flat(pa.array(texts, pa.large_string()))
-    exact, near = np.zeros((len(texts), EXACT), np.uint64), np.zeros((len(texts), NEAR), np.uint16)
+    exact, near = np.zeros((len(texts), EXACT), np.uint64), np.zeros((len(texts), NEAR), np.uint32)
     whole = np.flatnonzero((np.diff(offsets) > 0) | parts)
     breaks = np.flatnonzero(data == 10)
     owner = np.concatenate([whole, np.searchsorted(offsets, breaks, side="right") - 1])
@@ -64,25 +64,25 @@ def vectors(texts: list[str], parts: bool = False) -> tuple[np.ndarray, np.ndarr
     lane = (buffers.mixed(value) & np.uint64(2 * NEAR - 1)).astype(np.int64)
     lane += np.concatenate([text_of[:whole_grams][inside], owner[short]]) * (2 * NEAR)
     counts = np.bincount(lane, minlength=len(texts) * 2 * NEAR).reshape(-1, NEAR, 2)
-    near[:] = (counts[..., 0] - counts[..., 1]).astype(np.uint16)
+    near[:] = (counts[..., 0] - counts[..., 1]).astype(np.uint32)
     return exact, near
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """From 0, nothing in common, to 1, row by row; equal fingerprints have 1."""
-    x, y = (v[1].view(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[1].view(np.int32).astype(np.float64) for v in (a, b))
     both = (x * x).sum(axis=1) + (y * y).sum(axis=1)
     shared = np.clip(2 * (x * y).sum(axis=1) / np.maximum(both, 1), 0, 1)
     return np.where((a[0] == b[0]).all(axis=1) & (a[1] == b[1]).all(axis=1), 1.0, shared)
 
 
 def packed(lanes: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
-    return [a.tobytes() + b.tobytes() for a, b in zip(lanes[0].astype("<u8"), lanes[1].astype("<u2"))]
+    return [a.tobytes() + b.tobytes() for a, b in zip(lanes[0].astype("<u8"), lanes[1].astype("<u4"))]
 
 
 def unpacked(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, WIDTH)
-    return (np.ascontiguousarray(raw[:, :EXACT * 8]).view("<u8"), np.ascontiguousarray(raw[:, EXACT * 8:]).view("<u2"))
+    return (np.ascontiguousarray(raw[:, :EXACT * 8]).view("<u8"), np.ascontiguousarray(raw[:, EXACT * 8:]).view("<u4"))
 
 
 def fingerprints(docs: DataFrame, text: str = "text", fingerprint: str = "fingerprint") -> DataFrame:

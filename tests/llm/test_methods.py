@@ -80,6 +80,11 @@ def test_fingerprints_add_up_in_any_order():
     assert multiset_hash.likeness(base, base)[0] == 1 and multiset_hash.likeness(base, near)[0] > 0.4 > 0.3 > multiset_hash.likeness(base, far)[0]
 
 
+def test_likeness_of_texts_that_repeat_a_gram_very_often():
+    long, shorter = (multiset_hash.vectors(["word " * n]) for n in (45_000, 30_000))
+    assert multiset_hash.likeness(long, shorter)[0] > 0.9
+
+
 def test_forward_pass_sums_all_segmentations():
     keys = np.array(sorted(int.from_bytes(p, "little") | len(p) << 56 for p in (b" ", b"a", b"b", b"ab", b" a", b"aba")), np.uint64)
     chance = np.random.default_rng(1).random((len(keys) + 1, 2))
