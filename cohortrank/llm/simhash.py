@@ -9,7 +9,7 @@ are one fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -104,8 +104,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per document its id, ``simhash`` and ``component_id``.
+                    shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, keep: Sequence[str] = ()) -> DataFrame:
+    """Per document its id, ``simhash`` and ``component_id``, and the columns to ``keep``.
 
     The component is the smallest id that can be reached over links of fingerprints at most
     ``max_distance`` bits apart, its own included.  Documents without words have fingerprint 0 and
@@ -113,8 +113,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeated rows stay.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words).checkpoint()
-    prints = marked.groupBy("simhash").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
+    own = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), *keep)
+    marked = fingerprints(own, "_text", shingle_words).checkpoint()
+    prints = marked.groupBy("simhash").agg(F.min("_id").alias("node")).where("node is not null").checkpoint()
     groups = connected_components(near_links(prints, max_distance))
     named = prints.join(groups, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "simhash", "left").select(F.col("doc_id").alias(doc_id), "simhash", "component_id")
+    return marked.join(named, "simhash", "left").select(F.col("_id").alias(doc_id), "simhash", "component_id", *keep)

@@ -23,10 +23,17 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep one row: that with the smallest id, if any has one.
+
+    Ids may repeat or be missing, so rows are told apart by numbers of their own.  The numbered rows
+    are written first, since numbers given anew on a second reading could differ.
+    """
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered, "_row", keep=["doc_id"])
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -132,6 +132,13 @@ def test_unlabelled_documents_stay(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{j}" for j in range(40)) for x in "abc")
+    rows = [(2, a), (1, a), (1, a), (None, a), (1, b), (None, c), (None, c)]
+    got = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(got, key=lambda r: r.text) == [(1, a), (1, b), (None, c)]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, f"{PLAIN['en']} {' '.join(f'w{i}x{j}' for j in range(40))}", "en", "s", 1) for i in range(6)]
     rows += [(6, rows[2][1], "en", "s", 1), (7, "123", "en", "s", 1), (8, " ".join(f"item{j}" for j in range(12)), "en", "s", 1)]
