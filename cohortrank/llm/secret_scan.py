@@ -23,11 +23,12 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
-#: Tokens that the models judge: long, with a digit and a letter.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Tokens that the models judge: all long ones.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_RATIO = 1.0
-SAMPLE_DOCS = 500
+#: Bounds of what the model of ordinary strings learns from: so many documents, and distinct words of them.
+SAMPLE_DOCS, SAMPLE_WORDS = 500, 50_000
 
 _code = np.full(128, len(ALPHABET), np.int64)
 _code[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -50,30 +51,32 @@ def markov(tokens: list[str]) -> np.ndarray:
 def random_strings(n: int = 4000, seed: int = 11) -> list[str]:
     """Samples labelled as random: keys drawn evenly from the alphabets that keys are written in."""
     rng = np.random.default_rng(seed)
-    alphabets = ["0123456789abcdef", ALPHABET[:62], ALPHABET[26:62], ALPHABET[:64]]
-    return ["".join(rng.choice(list(alphabets[i % 4]), 32)) for i in range(n)]
+    alphabets = ["0123456789abcdef", ALPHABET[:62], ALPHABET[26:62], ALPHABET[:64], ALPHABET[:52], ALPHABET[:26], ALPHABET[26:52]]
+    return ["".join(rng.choice(list(alphabets[i % len(alphabets)]), 32)) for i in range(n)]
 
 
 def identifiers(words: list[str], n: int = 20000, seed: int = 12) -> list[str]:
-    """Samples labelled as ordinary: words joined as names in code, paths and addresses are."""
+    """Samples labelled as ordinary: words joined as names in code, paths and addresses are, numbers, and rules of one character."""
     rng = np.random.default_rng(seed)
     words = words or ["name", "value", "index", "table"]
     out = []
     for i in range(n):
         a, b, c = (words[j] for j in rng.integers(0, len(words), 3))
         out.append([a + b.title() + c.title(), f"{a}_{b}_{c}", f"{a}-{b}-{c}", f"{a}/{b}/{c}", f"{a}_{b}{i % 100}",
-                    f"{a.upper()}_{b.upper()}_{i % 3000}", f"{a}-{2000 + i % 40}-{i % 12 + 10}-{i % 28 + 10}"][i % 7])
+                    f"{a.upper()}_{b.upper()}_{i % 3000}", f"{a}-{2000 + i % 40}-{i % 12 + 10}-{i % 28 + 10}",
+                    a + b + c, (a + b + c).upper(), "".join(map(str, rng.integers(0, 10, 24))), ALPHABET[i // 11 % len(ALPHABET)] * 24][i % 11])
     return out
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
     """The log-likelihood ratios of character pairs, random against ordinary.
 
-    Ordinary words come from a sample of at most ``SAMPLE_DOCS`` documents.
+    Ordinary words come from a sample of at most ``SAMPLE_DOCS`` documents; of more than
+    ``SAMPLE_WORDS`` distinct ones, those with the smallest hashes stay.
     """
     some = samples.rows_by_label(docs.withColumn("_all", F.lit(1)), doc_id, "_all", SAMPLE_DOCS)
     words = some.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Za-z]{3,12}"), 0)))
-                        .alias("w")).distinct().orderBy("w").limit(50_000).collect()
+                        .alias("w")).distinct().orderBy(F.xxhash64("w"), "w").limit(SAMPLE_WORDS).collect()
     return markov(random_strings()) - markov(identifiers([r["w"] for r in words]))
 
 

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -115,6 +116,18 @@ def test_secret_forms_and_random_strings():
     assert secret_scan.find("token:secret: abcdefgh", ratios) == [(0, 0, 12)]
 
 
+def test_random_keys_of_letters_alone_are_found(sf001):
+    # Made-up keys.
+    rng, rows = random.Random(4), pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()
+    words = sorted({w for text in rows[:300] for w in re.findall("[A-Za-z]{3,12}", text or "")})
+    ratios = secret_scan.markov(secret_scan.random_strings()) - secret_scan.markov(secret_scan.identifiers(words[::2]))
+    keys = ["".join(rng.choice(secret_scan.ALPHABET[:52]) for _ in range(32)) for _ in range(200)]
+    assert all(secret_scan.find(f"a {k} b", ratios) == [(2, 3, 34)] for k in keys)
+    ordinary = secret_scan.identifiers(words[1::2], 2000, seed=5) + ["-" * 80, "=" * 40, "_" * 30, "3" * 25]
+    # Long numbers have the known form of hexadecimal keys, which isn't the models' doing.
+    assert [x for x in ordinary if any(kind == 3 for _, kind, _ in secret_scan.find(x, ratios))] == []
+
+
 def test_words_and_pairs_keep_their_own_hashes():
     n = 600_000
     batch = pa.record_batch({"doc_id": [1], "text": [" ".join(map(str, range(n)))]})
