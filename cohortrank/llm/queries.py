@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions.frames import ensure_checkpoint_dir
 from cohortrank.llm import (
-    backoff, bpe, language_id, licences, multiset_hash, quality, samples, secret_scan, simhash, url_rules, winnowing)
+    backoff, bpe, language_id, licences, multiset_hash, quality, samples, secret_scan, simhash, token_counts, url_rules, winnowing)
 
 #: Which pages a crawl may keep: the longest rule that fits a URL decides.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 LEAST_QUALITY = 0.7
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +108,10 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How usual each document's word pairs are among all documents."""
     ensure_checkpoint_dir(spark)
     return backoff.score(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document takes, and whether it is longer than a model's context."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
