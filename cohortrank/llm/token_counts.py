@@ -37,14 +37,14 @@ ENCODED_AT_ONCE = 10_000
 
 
 @cache
-def newer_characters() -> re.Pattern:
+def newer_characters() -> frozenset[str]:
     """Letters and digits of later Unicode versions than the tokenizer library may know."""
-    found = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x370, 0xD800))) + "".join(map(chr, range(0xE000, 0x110000))))
-    return re.compile(f"[{''.join(c for c in found if unicodedata.category(c) == 'Cn')}]")
+    characters = "".join(map(chr, range(0x370, 0xD800))) + "".join(map(chr, range(0xE000, 0x110000)))
+    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", characters) if unicodedata.category(c) == "Cn")
 
 
 def cut(text: str) -> list[str]:
-    if text.isascii() or not newer_characters().search(text):
+    if text.isascii() or newer_characters().isdisjoint(text):
         return PRE_TOKEN.findall(text)
     return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
