@@ -43,7 +43,7 @@ def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
     the corpus.  A pair is a hash of 63 bits of two words, marked by ``PAIR``; it's 0 for a document's
     first word.
     """
-    for batch in buffers.slices(batches, "text", 2 * buffers.SLICE_BYTES):
+    for batch in buffers.slices(batches, "text", buffers.SLICE_BYTES // 2):
         data, offsets = buffers.flat(buffers.text_array(batch, "text"))
         inside = WORD_BYTE[data]
         starts, _ = buffers.runs(inside, offsets)

@@ -33,7 +33,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Texts sampled for common pre-tokens, and how many of those, of at most so many bytes, are broadcast.
 SAMPLED_TEXTS, COMMON, COMMON_BYTES = 10_000, 200_000, 40
-ENCODED_AT_ONCE = 10_000
+ENCODED_AT_ONCE = 2_000
 
 
 @cache
@@ -82,7 +82,7 @@ def common_sizes(texts: DataFrame, vocabulary: str) -> dict[str, int]:
     special = special_strings(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in buffers.slices(batches, "text"):
+        for batch in buffers.slices(batches, "text", buffers.SLICE_BYTES // 2):
             texts_with = Counter(p for t in buffers.text_array(batch, "text").to_pylist() for p in set(pre_tokens(t, special)))
             yield pa.RecordBatch.from_arrays([pa.array(texts_with.keys(), pa.string()), pa.array(texts_with.values(), pa.int64())], ["piece", "texts"])
 
@@ -108,7 +108,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, text: str = "text", n_to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = known.value.get
-        for batch in buffers.slices(batches, "text"):
+        for batch in buffers.slices(batches, "text", buffers.SLICE_BYTES // 2):
             sums, rare = [], []
             for string in buffers.text_array(batch, "text").to_pylist():
                 total, left = 0, []
