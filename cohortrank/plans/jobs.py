@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrank.operators import composite, estimates, feed, linkage, marks as marks_ops, models, reports, scoring
+from cohortrank.operators import composite, difficulty, estimates, feed, linkage, marks as marks_ops, models, reports, scoring
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
 from cohortrank.sources import sql_dump, tables as tables_mod
@@ -195,6 +195,11 @@ def district_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.district_consistency(t.students, t.exam_districts)
 
 
+def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return difficulty.subject_difficulty(run.candidates, run.rules)
+
+
 # ---- marks snapshot audits -----------------------------------------------
 
 def quarantine_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +261,11 @@ def marking_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.marking_backlog(t.students, t.marks, t.mark_entries, DEFAULT_RULES)
 
 
+def mark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return feed.mark_history(t.students, t.marks, t.mark_entries)
+
+
 def feed_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_latency_quantiles(Tables(spark, tables_dir).mark_entries)
 

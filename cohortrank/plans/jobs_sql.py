@@ -598,6 +598,27 @@ SELECT centre_id, subject, 'part2' AS part, count(*) AS members,
 
 MARKING_BACKLOG_SQL = _backlog_sql()
 
+STREAM_BACKLOG_LIVE_SQL = MARKING_BACKLOG_SQL
+
+_SNAPSHOT_PAPERS = " UNION ALL ".join(
+    f"SELECT index_no, {s} AS slot, {p} AS part, subject{s}_part{p} AS mark, NULL AS entry_id, sub{s}_p{p}_datetime AS valid_from FROM a_usable"
+    for s, p in _PAPER_LIST)
+
+MARK_HISTORY_SQL = APPLIED_CTES + f""",
+versions AS (
+  SELECT * FROM ({_SNAPSHOT_PAPERS}) WHERE mark IS NOT NULL OR valid_from IS NOT NULL
+  UNION ALL
+  SELECT index_no, slot, part, mark, entry_id, entered_at FROM a_ent),
+numbered AS (
+  SELECT *, row_number() OVER paper AS version, lead(valid_from) OVER paper AS valid_to,
+         count(*) OVER (PARTITION BY index_no, slot, part) AS n
+  FROM versions
+  WINDOW paper AS (PARTITION BY index_no, slot, part ORDER BY entry_id IS NOT NULL, valid_from, entry_id))
+SELECT index_no, CAST(slot AS INTEGER) AS slot, CAST(part AS INTEGER) AS part, CAST(version AS INTEGER) AS version,
+       mark, entry_id, valid_from, valid_to, version = n AS is_current
+FROM numbered
+"""
+
 STREAM_DEDUPE_ENTRIES_SQL = "SELECT DISTINCT * FROM mark_entries"
 
 STREAM_LATE_ENTRIES_SQL = """

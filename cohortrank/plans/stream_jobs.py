@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.functions.frames import scratch_path
 from cohortrank.sources.tables import Tables, table_path
+from cohortrank.streaming import backlog
 from cohortrank.streaming import feed_streams as fs
 
 
@@ -65,3 +66,11 @@ def stream_live_top_island(spark: SparkSession, tables_dir: str) -> DataFrame:
     fs.apply_entries_stream(spark, _feed(tables_dir), t.students, t.marks, out,
                             os.path.join(base, "checkpoint"), top_lists=top).awaitTermination()
     return fs.read_latest_batch(spark, top)
+
+
+def stream_backlog_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    base = scratch_path(spark, "stream-backlog")
+    out = os.path.join(base, "out")
+    backlog.backlog_stream(spark, _feed(tables_dir), t.students, t.marks, out, os.path.join(base, "checkpoint")).awaitTermination()
+    return backlog.read_backlog(spark, out)

@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(feed_source_path(path))
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
+def start_stream(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
            sink: str | None = None, batch_fn=None, name: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -75,7 +75,7 @@ def once(entries: DataFrame) -> DataFrame:
 def dedupe_entries_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Land the feed append-only with each entry_id once; nothing is dropped for lateness."""
-    return _start(once(read_feed(spark, feed)), checkpoint, trigger or {"availableNow": True}, sink=sink)
+    return start_stream(once(read_feed(spark, feed)), checkpoint, trigger or {"availableNow": True}, sink=sink)
 
 
 LATENESS = "timestampdiff(MICROSECOND, entered_at, received_at)"
@@ -95,7 +95,7 @@ def late_entries_stream(spark: SparkSession, feed: str, sink: str, checkpoint: s
         "entry_id", "index_no", "centre_id", "entered_at", "received_at",
         F.floor(F.expr(LATENESS) / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
         F.when(F.col("entered_at").isNull(), F.lit("no_event_time")).otherwise(F.lit("late")).alias("cause"))
-    return _start(out, checkpoint, trigger or {"availableNow": True}, sink=sink)
+    return start_stream(out, checkpoint, trigger or {"availableNow": True}, sink=sink)
 
 
 # ---- windowed counts -----------------------------------------------------
@@ -136,7 +136,7 @@ def entry_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
             due = due & (closes > F.lit(before).cast("timestamp_ntz"))
         hourly_counts(landed(spark, out).where(due)).write.parquet(batch_path(os.path.join(out, "closed"), batch_id))
 
-    return _start(once(on_time(read_feed(spark, feed), limit_hours)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
+    return start_stream(once(on_time(read_feed(spark, feed), limit_hours)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
 def read_entry_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -149,7 +149,7 @@ def operator_activity_stream(spark: SparkSession, feed: str, out: str, checkpoin
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.parquet(batch_path(os.path.join(out, "entries"), batch_id))
 
-    return _start(once(on_time(read_feed(spark, feed), limit_days * 24)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
+    return start_stream(once(on_time(read_feed(spark, feed), limit_days * 24)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
 def read_operator_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -189,7 +189,7 @@ def apply_entries_stream(spark: SparkSession, feed: str, students: DataFrame, ma
             top = live_top_island(spark, students, marks, out, k)
             top.write.parquet(batch_path(top_lists, batch_id))
 
-    return _start(src, checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
+    return start_stream(src, checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
 def landed_winners(spark: SparkSession, out: str) -> DataFrame:
