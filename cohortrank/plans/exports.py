@@ -1,13 +1,17 @@
-"""File steps of the reports: every report of a run written as CSV under one run id.
+"""The reports of a release as files: one CSV for each group of rows, and a list of what was written.
 
-Each function takes a :class:`ScoringRun`, an output root and a run id, and
-writes one partitioned CSV tree with :func:`cohortrank.sinks.csv_export.export_csv`.
+A report's rows are computed once and kept as Parquet beside its files.  The files, their list and
+the rows that a job returns all come from that one copy, so they can't disagree.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import slug
@@ -16,82 +20,84 @@ from cohortrank.plans.scoring import ScoringRun
 from cohortrank.sinks.csv_export import export_csv
 
 
+@dataclass(frozen=True)
+class Report:
+    """A report's rows, the values that name its files, and what the files leave out."""
+    rows: Callable[[ScoringRun], DataFrame]
+    order: tuple = ()
+    #: Folder name of each part of a file's path, with the column that it shows, or a function of one.
+    files: dict[str, str | tuple[Callable[[str], Column], str]] = field(default_factory=dict)
+    omit: tuple[str, ...] = ()
+
+    def keys(self) -> list[tuple[str, Column]]:
+        return [(name, F.col(value) if isinstance(value, str) else value[0](value[1])) for name, value in self.files.items()]
+
+
+REPORTS = {
+    "part_mark_sheets": Report(
+        lambda run: reports.part_marks(run.cohorts, run.rules), reports.PART_MARKS_ORDER, {"subject": "subject", "part": "part"}),
+    "centre_marks": Report(
+        lambda run: reports.centre_marks(run.cohorts, run.tables.exam_centres, run.tables.exam_districts, run.rules),
+        reports.CENTRE_MARKS_ORDER,
+        # Centres of one district whose names give one slug share a sheet, as do those without a name.
+        {"subject": "subject", "part": "part", "district": (F.lower, "district"), "slug": (slug, "centre_name")}),
+    "marks_sheet": Report(lambda run: reports.marks_sheet(run.cohorts), reports.MARKS_SHEET_ORDER, {"subject": "subject"}),
+    "ranked_marks_sheet": Report(lambda run: reports.ranked_marks_sheet(run.cohorts, run.final), reports.RANKED_MARKS_SHEET_ORDER),
+    "grade_summary": Report(
+        lambda run: reports.grade_summary(run.zscores, run.tables.exam_districts, run.rules), ("subject", "district"), {"subject": "subject"}, ("subject",)),
+    "district_results": Report(
+        lambda run: reports.district_results(run.ranked, run.tables.exam_districts, run.rules), reports.DISTRICT_RESULTS_ORDER,
+        {"stream": "stream", "district": (F.lower, "district")}, ("stream", "district")),
+    "top_island": Report(lambda run: reports.top_island(run.ranked, run.rules), reports.TOP_ISLAND_ORDER, {"stream": "stream"}),
+    "top_district": Report(lambda run: reports.top_district(run.ranked), reports.TOP_DISTRICT_ORDER, {"stream": "stream"}),
+    "student_roster": Report(
+        lambda run: reports.student_roster(run.students, run.tables.exam_districts, run.rules), ("index_no",),
+        {"stream": "stream", "district": "district_ranking"}),
+}
+INDEX = ("subject", "part", "stream", "district")
+
+
 def new_run_id() -> str:
     """ISO-like UTC timestamp usable as a folder name."""
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S-%fZ")
 
 
-def export_part_mark_sheets(run: ScoringRun, root: str, run_id: str,
-                            first_centre: int = 1, last_centre: int = 69) -> list[str]:
-    """Cohort-wide sheet per subject and part, and one sheet per centre in
-    folders by lower-case district and centre slug."""
-    t = run.tables
-    total = reports.part_marks(run.cohorts, run.rules)
-    p1 = export_csv(total, root, run_id, "part-marks", keys=["subject", "part"],
-                    order=[F.desc("mark"), "index_no"])
-    centre = reports.centre_marks(run.cohorts, t.exam_centres, t.exam_districts, run.rules,
-                                  first_centre, last_centre)
-    p2 = export_csv(centre, root, run_id, "centre-marks",
-                    keys=["subject", "part", ("district_folder", F.lower(F.col("district"))),
-                          # A centre without a name still gets its own file, named by id.
-                          ("centre", F.coalesce(slug(F.col("centre_name")),
-                                                F.concat(F.lit("centre_"), F.col("centre_id"))))],
-                    order=[F.asc_nulls_first("entered_on"), "index_no"])
-    return [p1, p2]
-
-
-def export_marks_sheet(run: ScoringRun, root: str, run_id: str) -> str:
-    return export_csv(reports.marks_sheet(run.cohorts), root, run_id, "marks-sheet", keys=["subject"],
-                      order=[F.desc("total"), "index_no"])
-
-
-def export_ranked_marks_sheet(run: ScoringRun, root: str, run_id: str, label: str = "ranked") -> str:
-    df = reports.ranked_marks_sheet(run.cohorts, run.final)
-    return export_csv(df, root, run_id, f"{label}-maths-marks-sheet", order=[F.desc("total"), "index_no"])
-
-
-def export_grade_summary(run: ScoringRun, root: str, run_id: str) -> str:
-    df = reports.grade_summary(run.zscores, run.tables.exam_districts, run.rules)
-    return export_csv(df, root, run_id, "grade-summary", keys=[("subject_group", F.col("subject"))],
-                      order=["district"], omit=["subject"])
-
-
-def export_district_results(run: ScoringRun, root: str, run_id: str) -> str:
-    df = reports.district_results(run.ranked, run.tables.exam_districts, run.rules)
-    return export_csv(df, root, run_id, "district-results",
-                      keys=[("stream_group", F.col("stream")), ("district_group", F.lower(F.col("district")))],
-                      order=[F.asc_nulls_last("island_rank"), "index_no"], omit=["stream", "district"])
-
+def write_report(run: ScoringRun, name: str, root: str, run_id: str) -> DataFrame:
+    """Write one report under ``<root>/<run id>/<name>`` and return its rows, without an order."""
+    report = REPORTS[name]
+    path = os.path.join(root, run_id, "rows", name)
+    report.rows(run).write.mode("errorifexists").parquet(path)
+    rows = run.spark.read.parquet(path)
+    export_csv(rows, root, run_id, name, report.keys(), reports.sort_columns(report.order), report.omit)
+    return rows
 
-def export_top_island(run: ScoringRun, root: str, run_id: str, k: int = 20) -> str:
-    df = reports.top_island(run.ranked, run.rules, k)
-    return export_csv(df, root, run_id, "top-island", keys=[("stream_group", F.col("stream"))],
-                      order=["island_rank", "index_no"])
 
+def in_order(rows: DataFrame, name: str) -> DataFrame:
+    return rows.orderBy(*reports.sort_columns(REPORTS[name].order))
 
-def export_top_district(run: ScoringRun, root: str, run_id: str, label: str = "top-district",
-                        k: int = 25, district_id: int = 5) -> str:
-    df = reports.top_district(run.ranked, k, district_id)
-    return export_csv(df, root, run_id, label, keys=[("stream_group", F.col("stream"))],
-                      order=["district_rank", "index_no"])
 
+def written_files(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each file of a written report: the values that name it, and its data rows."""
+    return rows.groupBy(*[value.alias(key) for key, value in REPORTS[name].keys()]).agg(F.count(F.lit(1)).alias("rows"))
 
-def export_student_roster(run: ScoringRun, root: str, run_id: str) -> str:
-    df = reports.student_roster(run.students, run.tables.exam_districts, run.rules)
-    return export_csv(df, root, run_id, "student-roster",
-                      keys=[("district_group", F.col("district_ranking")), ("stream_group", F.col("stream"))],
-                      order=["index_no"])
 
+def write_reports(run: ScoringRun, root: str, run_id: str, names: Iterable[str] = tuple(REPORTS)) -> DataFrame:
+    """Write several reports under one run id and list their files: (report, subject, part, stream, district, rows).
 
-ALL_EXPORTS = (
-    export_part_mark_sheets, export_marks_sheet, export_ranked_marks_sheet, export_grade_summary,
-    export_district_results, export_top_island, export_top_district, export_student_roster,
-)
+    A column is null where the report isn't split by it.  Groups without rows have no file.
+    """
+    listed = None
+    for name in names:
+        files = written_files(write_report(run, name, root, run_id), name).where("rows > 0")
+        split = REPORTS[name].files
+        files = files.select(F.lit(name).alias("report"), *[(F.col(c) if c in split else F.lit(None).cast("string")).alias(c) for c in INDEX], "rows")
+        listed = files if listed is None else listed.unionByName(files)
+    return listed
 
 
-def export_all(run: ScoringRun, root: str, run_id: str) -> list[str]:
-    paths: list[str] = []
-    for fn in ALL_EXPORTS:
-        out = fn(run, root, run_id)
-        paths += out if isinstance(out, list) else [out]
-    return paths
+def write_centre_sheets(run: ScoringRun, root: str, run_id: str) -> DataFrame:
+    """Write the centre sheets of a run, and their list as a table under the same run id."""
+    sheets = written_files(write_report(run, "centre_marks", root, run_id), "centre_marks")
+    path = os.path.join(root, run_id, "centre_sheet_index")
+    sheets.select(F.lit(run_id).alias("run_id"), "subject", "part", "district", "slug", "rows").write.mode("errorifexists").parquet(path)
+    return run.spark.read.parquet(path)

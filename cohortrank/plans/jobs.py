@@ -1,16 +1,21 @@
 """Query entry points: each takes a SparkSession and the folder of the cohort
-tables and returns the query's DataFrame (lazily; nothing is collected).
+tables and returns the query's DataFrame.
 
-These are the functions a scheduler or notebook calls; the heavy lifting is in
+Jobs that store tables or write files do so under a fresh folder of the session's
+checkpoint folder when they are called; the others are lazy.  These are the functions a scheduler or notebook calls; the heavy lifting is in
 :mod:`cohortrank.operators` and :class:`cohortrank.plans.scoring.ScoringRun`.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortrank.functions.frames import scratch_path
 from cohortrank.operators import composite, difficulty, estimates, feed, linkage, marks as marks_ops, models, reports, scoring
+from cohortrank.plans import exports, release, tables_out
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
 from cohortrank.sources import sql_dump, tables as tables_mod
@@ -77,56 +82,68 @@ def district_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def final_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).final
+    """Score and rank the cohort, store the results as a new version and publish it."""
+    return tables_out.write_results(_run(spark, tables_dir), scratch_path(spark, "results"), exports.new_run_id())
 
 
 # ---- reports -------------------------------------------------------------
+# Each writes its files under a run id of its own and returns the rows written.
+
+
+def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    rows = exports.write_report(_run(spark, tables_dir), name, scratch_path(spark, "reports"), exports.new_run_id())
+    return exports.in_order(rows, name)
 
 
 def part_mark_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.part_marks(run.cohorts, run.rules).orderBy(*reports.sort_columns(reports.PART_MARKS_ORDER))
+    """The cohort-wide sheets; the centre sheets of the same run are only files."""
+    run, root, run_id = _run(spark, tables_dir), scratch_path(spark, "reports"), exports.new_run_id()
+    exports.write_centre_sheets(run, root, run_id)
+    return exports.in_order(exports.write_report(run, "part_mark_sheets", root, run_id), "part_mark_sheets")
 
 
 def centre_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    t = run.tables
-    return reports.centre_marks(run.cohorts, t.exam_centres, t.exam_districts, run.rules) \
-        .orderBy(*reports.sort_columns(reports.CENTRE_MARKS_ORDER))
+    return _report(spark, tables_dir, "centre_marks")
 
 
 def marks_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.marks_sheet(_run(spark, tables_dir).cohorts).orderBy(*reports.sort_columns(reports.MARKS_SHEET_ORDER))
+    return _report(spark, tables_dir, "marks_sheet")
 
 
 def ranked_marks_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.ranked_marks_sheet(run.cohorts, run.final).orderBy(*reports.sort_columns(reports.RANKED_MARKS_SHEET_ORDER))
+    return _report(spark, tables_dir, "ranked_marks_sheet")
 
 
 def grade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.grade_summary(run.zscores, run.tables.exam_districts, run.rules)
+    return _report(spark, tables_dir, "grade_summary")
 
 
 def district_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.district_results(run.ranked, run.tables.exam_districts, run.rules) \
-        .orderBy(*reports.sort_columns(reports.DISTRICT_RESULTS_ORDER))
+    return _report(spark, tables_dir, "district_results")
 
 
 def top_island(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.top_island(run.ranked, run.rules).orderBy(*reports.sort_columns(reports.TOP_ISLAND_ORDER))
+    return _report(spark, tables_dir, "top_island")
 
 
 def top_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_district(_run(spark, tables_dir).ranked).orderBy(*reports.sort_columns(reports.TOP_DISTRICT_ORDER))
+    return _report(spark, tables_dir, "top_district")
 
 
 def student_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return reports.student_roster(t.students, t.exam_districts, DEFAULT_RULES)
+    return _report(spark, tables_dir, "student_roster")
+
+
+def report_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every report but the centre sheets under one run id, and list the files with their rows."""
+    root, run_id = scratch_path(spark, "reports"), exports.new_run_id()
+    run = _run(spark, tables_dir).keep(os.path.join(root, run_id, "frames"))
+    return exports.write_reports(run, root, run_id, [name for name in exports.REPORTS if name != "centre_marks"])
+
+
+def centre_sheet_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the centre sheets of a release, and list them with their rows."""
+    return exports.write_centre_sheets(_run(spark, tables_dir), scratch_path(spark, "reports"), exports.new_run_id())
 
 
 def centre_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,8 +220,9 @@ def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- marks snapshot audits -----------------------------------------------
 
 def quarantine_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return marks_ops.quarantine_marks(t.students, t.marks)
+    """Split the marks snapshot into a table of usable rows and one of keys with problems; returns the latter."""
+    paths = tables_out.write_usable_marks(Tables(spark, tables_dir), scratch_path(spark, "marks"), exports.new_run_id())
+    return spark.read.parquet(paths["quarantine"])
 
 
 def conflicting_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +256,9 @@ def _corrected_run(spark: SparkSession, tables_dir: str) -> ScoringRun:
 
 
 def corrected_final_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _corrected_run(spark, tables_dir).final
+    """Store the marks with the feed merged in, and the results from them, as new versions."""
+    paths = tables_out.write_corrected(Tables(spark, tables_dir), scratch_path(spark, "results"), exports.new_run_id())
+    return spark.read.parquet(paths["final_results"])
 
 
 def result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,14 +298,24 @@ def approx_centre_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_sql_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sql_dump.load_sql_dump(Tables(spark, tables_dir).dump_lines)
+    """Write the dumped tables with their declared types, and return the tuples they come from."""
+    tuples = sql_dump.kept_tuples(Tables(spark, tables_dir).dump_lines)
+    sql_dump.write_dump_tables(tuples, scratch_path(spark, "dump-tables"))
+    return sql_dump.tuple_rows(tuples)
 
 
 def merge_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    merged, _ = sql_dump.merge_rows(t.students, sql_dump.parse_dump(t.dump_lines), "tbl_students",
-                                    tables_mod.STUDENTS)
-    return merged
+    """Merge the dumped centres, students and marks into their tables; returns the students."""
+    out_dir = scratch_path(spark, "merged")
+    release.merge_dumps(Tables(spark, tables_dir), out_dir)
+    return spark.read.parquet(release.merged_path(out_dir, "students"))
+
+
+def dump_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and rank the candidates of the dump files alone."""
+    out_dir, run_id = scratch_path(spark, "dump-results"), exports.new_run_id()
+    dumped = release.merge_dumps(Tables(spark, tables_dir), out_dir, into_empty=True)
+    return tables_out.write_results(ScoringRun(dumped), out_dir, run_id, view="dump_results")
 
 
 # ---- estimates, samples, linkage and models -------------------------------
@@ -335,22 +365,14 @@ def flag_suspect_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the island top lists as CSV under a fresh run id and read the files back:
     one row per written row with the group folder it landed in."""
-    import os
-
-    from cohortrank.functions.frames import scratch_path
-    from cohortrank.plans import exports
-
-    run = _run(spark, tables_dir)
-    root = scratch_path(spark, "export")
-    path = exports.export_top_island(run, root, "run")
-    back = spark.read.options(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(os.path.join(path, "*", "*.csv"))
+    root, run_id = scratch_path(spark, "export"), exports.new_run_id()
+    exports.write_report(_run(spark, tables_dir), "top_island", root, run_id)
+    back = spark.read.options(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        os.path.join(root, run_id, "top_island", "*", "*.csv"))
     return back.withColumn("file", F.regexp_extract(F.input_file_name(), r"([^/]+=[^/]+)/[^/]+$", 1))
 
 
 def results_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full release run into a fresh folder; returns the committed final results."""
-    from cohortrank.functions.frames import scratch_path
-    from cohortrank.plans import release
-
     _, final = release.results_release(spark, tables_dir, scratch_path(spark, "release"), "run")
     return final

@@ -2,17 +2,15 @@
 
 Reports of one run share these frames, so the plan of each report starts from
 the same candidate rows, statistics and ranks.  When several reports are
-materialised in one application, :meth:`ScoringRun.persist` keeps the ranked
-frame so later reports do not recompute it.
+written in one application, :meth:`ScoringRun.keep` stores the frames they share.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortrank.operators import composite, marks as marks_ops, scoring
 from cohortrank.rules import DEFAULT_RULES, Rules
@@ -60,10 +58,13 @@ class ScoringRun:
     def final(self) -> DataFrame:
         return composite.final_results(self.ranked)
 
-    def persist(self) -> "ScoringRun":
-        self.ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    def keep(self, folder: str) -> "ScoringRun":
+        """Write the candidates' marks and the ranked students once, for the many reports that start from them."""
+        for name in ("candidates", "ranked"):
+            path = os.path.join(folder, name)
+            getattr(self, name).write.mode("errorifexists").parquet(path)
+            # The frames built from now on read the copy.
+            self.__dict__[name] = self.spark.read.parquet(path)
+        for name in ("cohorts", "zscores", "composites", "final"):
+            self.__dict__.pop(name, None)
         return self
-
-    def final_with_students(self) -> DataFrame:
-        """Final results with the student columns reports print (name, district, medium)."""
-        return self.ranked.where(F.col("has_result"))

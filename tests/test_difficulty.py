@@ -1,5 +1,7 @@
 """Subject eases against a dense least-squares solution."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -31,15 +33,16 @@ def eases(spark, folder):
     return got, cohort_rows(candidates, DEFAULT_RULES)
 
 
-@pytest.mark.parametrize("tables", ["sf0001", "odd"])
-def test_eases_equal_a_dense_solution(spark, request, tables):
-    got, cohorts = eases(spark, request.getfixturevalue(tables))
+def test_eases_equal_a_dense_solution(spark, tmp_path):
+    rng, streams = random.Random(3), [st.name for st in DEFAULT_RULES.streams]
+    students = [student(i, rng.choice([*streams, "Arts"])) for i in range(120)]
+    marks = [marks_row(i, *[rng.choice([None, -1, 0, 33.5, rng.randint(0, 100)]) for _ in range(6)]) for i in range(110)]
+    got, cohorts = eases(spark, write_tables(spark, str(tmp_path), students=students, marks=marks))
     want = dense(cohorts)
     mean = np.mean(list(want.values()))
     assert list(got) == DEFAULT_RULES.subject_names
     assert all(got[s].ease == pytest.approx(v - mean, abs=1e-6) for s, v in want.items())
-    assert {s: r.n for s, r in got.items()} == {r.subject: r["n"] for r in cohorts.groupBy("subject").agg({"total": "count"})
-                                                 .withColumnRenamed("count(total)", "n").collect()}
+    assert {s: r.n for s, r in got.items()} == {r.subject: r["count(total)"] for r in cohorts.groupBy("subject").agg({"total": "count"}).collect()}
 
 
 def test_unlinked_and_missing_subjects(spark, tmp_path):

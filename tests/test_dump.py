@@ -6,9 +6,11 @@ import random
 
 import pyarrow.parquet as pq
 
+from cohortrank.plans import jobs
 from cohortrank.sources import sql_dump
 from cohortrank.sources.tables import STUDENTS
 from tests import dump_sequential
+from tests.builders import write_tables
 
 CREATE = [
     "CREATE TABLE `tbl_exam_centres` (",
@@ -38,7 +40,7 @@ def lines_frame(spark, files):
 
 
 def test_sample_dump(spark):
-    got = sorted((r.ordinal, r.fields[1]) for r in sql_dump.load_sql_dump(lines_frame(spark, {"a.sql": SAMPLE})).collect())
+    got = sorted((r.ordinal, r.fields[1]) for r in sql_dump.parse_dump(lines_frame(spark, {"a.sql": SAMPLE})).collect())
     assert got == [(1, "St. Anne's (Main), Hall"), (2, None), (3, "NULL"), (4, "a\\nb")]
 
 
@@ -60,7 +62,7 @@ def test_generated_round_trip(spark):
     for j, r in enumerate(tail):
         reordered = (r[2], r[0], r[1])
         lines.append(tup(reordered) + (";" if j == len(tail) - 1 else ","))
-    parsed = sql_dump.load_sql_dump(lines_frame(spark, {"gen.sql": lines})).collect()
+    parsed = sql_dump.parse_dump(lines_frame(spark, {"gen.sql": lines})).collect()
     got = sorted((r.ordinal, tuple(r.fields), r.verb) for r in parsed)
     want = [(i + 1, tuple(None if v is None else str(v) for v in r), "INSERT" if i < 100 else "REPLACE")
             for i, r in enumerate(rows)]
@@ -70,7 +72,7 @@ def test_generated_round_trip(spark):
 def test_matches_sequential_reader(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
     got = sorted((r.dump_file, r.ordinal, r.line_no, r.tbl, r.verb, tuple(r.fields))
-                 for r in sql_dump.load_sql_dump(lines).collect())
+                 for r in sql_dump.parse_dump(lines).collect())
     by = collections.defaultdict(list)
     for r in pq.read_table(os.path.join(sf001, "dump_lines.parquet")).to_pylist():
         by[r["dump_file"]].append((r["line_no"], r["line"]))
@@ -108,5 +110,57 @@ def test_statements_end_and_values_hold_any_character(spark):
         "(5,'z',5);",
         "(6,'after the end',5)",
     ]
-    got = sorted((r.ordinal, r.fields[1]) for r in sql_dump.load_sql_dump(lines_frame(spark, {"a.sql": lines})).collect())
+    got = sorted((r.ordinal, r.fields[1]) for r in sql_dump.parse_dump(lines_frame(spark, {"a.sql": lines})).collect())
     assert got == [(1, "a b"), (2, "c\u0085d"), (3, "x; y"), (4, "z")]
+
+
+def test_statements_and_comments_share_lines(spark):
+    # Made-up dump text: comments after statements and tuples, and several statements on one line.
+    lines = CREATE + [
+        "INSERT INTO `tbl_exam_centres` VALUES (1,'a',5); -- (old rows)",
+        "INSERT INTO `tbl_exam_centres` (`district_id`, `centre_id`) VALUES (5,2); REPLACE INTO `tbl_exam_centres` VALUES (3,'# -- /* ; b',5); /* (9,'x',9) */",
+        "INSERT INTO `tbl_exam_centres` VALUES -- rows follow",
+        "(4,'c',5), # (the (last) but one)",
+        "(5,'d',5); INSERT INTO `tbl_exam_centres` VALUES",
+        "(6,'e',5);\r",
+        "(7,'after the end',5)",
+    ]
+    got = sorted((r.ordinal, r.line_no, r.verb, r.fields) for r in sql_dump.parse_dump(lines_frame(spark, {"a.sql": lines})).collect())
+    assert got == [(1, 7, "INSERT", ["1", "a", "5"]), (2, 8, "INSERT", ["2", None, "5"]), (3, 8, "REPLACE", ["3", "# -- /* ; b", "5"]),
+                   (4, 10, "INSERT", ["4", "c", "5"]), (5, 11, "INSERT", ["5", "d", "5"]), (6, 12, "INSERT", ["6", "e", "5"])]
+
+
+def test_files_in_several_splits(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf0001, "dump_lines.parquet"))
+    for name, rows in collections.Counter(r.dump_file for r in lines.select("dump_file").collect()).items():
+        text = [r.line for r in lines.where(lines.dump_file == name).orderBy("line_no").collect()]
+        assert len(text) == rows
+        (tmp_path / name).write_text("\n".join(text) + "\n", encoding="utf-8", newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = sql_dump.read_dump_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        want = lines.select(read.columns)
+        assert read.count() == want.count() and read.exceptAll(want).count() == 0
+        assert read.where("line_no = 1").count() == lines.where("line_no = 1").count()
+        got = sql_dump.tuple_rows(sql_dump.parse_dump(read))
+        assert got.exceptAll(sql_dump.tuple_rows(sql_dump.parse_dump(lines))).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_results_of_a_dump(spark, sf0001, tmp_path):
+    got = jobs.dump_results(spark, sf0001)
+    # The same candidates, read one by one, as ordinary tables.
+    by = collections.defaultdict(list)
+    for r in pq.read_table(os.path.join(sf0001, "dump_lines.parquet")).to_pylist():
+        by[r["dump_file"]].append((r["line_no"], r["line"]))
+    tables = {"tbl_students": {}, "tbl_marks": {}}
+    for _, _, _, tbl, verb, fields in sorted(dump_sequential.parse(by)):
+        if tbl in tables and (verb == "REPLACE" or fields[0] not in tables[tbl]):
+            tables[tbl][fields[0]] = fields
+    students = [(int(f[0]), f[1], f[2], f[3], f[4] and int(f[4]), f[5], f[6] and int(f[6]), *f[7:]) for f in tables["tbl_students"].values()]
+    marks = [(int(f[0]), *[None if x is None else float(x) for x in f[1:7]], *[None] * 6) for f in tables["tbl_marks"].values()]
+    want = jobs.final_results(spark, write_tables(spark, str(tmp_path), students=students, marks=marks))
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
