@@ -9,10 +9,11 @@ the output groups instead of sorting globally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import slug, trim_space
+from cohortrank.functions.ranking import competition_rank
 from cohortrank.rules import ABSENT, Rules
 
 def sort_columns(spec) -> list[Column]:
@@ -143,10 +144,18 @@ def district_results(ranked: DataFrame, exam_districts: DataFrame, rules: Rules)
 TOP_ISLAND_ORDER = ("stream", "island_rank", "index_no")
 
 
-def top_island(ranked: DataFrame, rules: Rules, k: int = 20, streams: list[str] | None = None) -> DataFrame:
-    """Everyone with island rank at most k, boundary ties included (a rank filter, not a limit)."""
-    streams = streams or rules.ranked_streams
-    rows = ranked.where(F.col("stream").isin(streams) & (F.col("island_rank") <= k))
+def best_ranked(composites: DataFrame, rank: str, k: int) -> DataFrame:
+    """The students of each stream with a rank of at most k, boundary ties included.
+
+    The filter on the rank lets Spark drop lower scores in each task, before they are shuffled.
+    """
+    order = Window.partitionBy("stream").orderBy(F.desc("zscore"))
+    return composites.where("zscore is not null").withColumn(rank, F.rank().over(order)).where(F.col(rank) <= k)
+
+
+def top_island(composites: DataFrame, rules: Rules, k: int = 20, streams: list[str] | None = None) -> DataFrame:
+    """Everyone with island rank at most k."""
+    rows = best_ranked(composites.where(F.col("stream").isin(streams or rules.ranked_streams)), "island_rank", k)
     return rows.select("name", "index_no", "stream", *SLOT_RESULT_COLUMNS, "island_rank",
                        F.col("district_ranking").alias("district"))
 
@@ -154,11 +163,18 @@ def top_island(ranked: DataFrame, rules: Rules, k: int = 20, streams: list[str]
 TOP_DISTRICT_ORDER = ("stream", "district_rank", "index_no")
 
 
-def top_district(ranked: DataFrame, k: int = 25, district_id: int = 5,
+def top_district(composites: DataFrame, k: int = 25, district_id: int = 5,
                  streams: tuple[str, ...] = ("MATHS", "BIO")) -> DataFrame:
-    rows = ranked.where(F.col("stream").isin(list(streams)) & (F.col("district_id_ranking") == district_id)
-                        & (F.col("district_rank") <= k))
-    return rows.select("index_no", "name", "medium", "stream", "district_rank", "island_rank")
+    """Everyone with district rank at most k in one district, with their island rank.
+
+    Only students from the lowest listed score of a stream up can change those island ranks.
+    """
+    rows = composites.where(F.col("stream").isin(list(streams))).drop("island_rank", "district_rank")
+    best = best_ranked(rows.where(F.col("district_id_ranking") == district_id), "district_rank", k)
+    lowest = best.groupBy("stream").agg(F.min("zscore").alias("lowest"))
+    above = rows.join(F.broadcast(lowest), "stream").where("zscore >= lowest")
+    return best.join(competition_rank(above, ["stream"], "zscore", "island_rank"), ["stream", "zscore"]).select(
+        "index_no", "name", "medium", "stream", "district_rank", "island_rank")
 
 
 def student_roster(students: DataFrame, exam_districts: DataFrame, rules: Rules) -> DataFrame:

@@ -6,9 +6,8 @@ is a narrow operation, so building cohorts never shuffles.  Subject statistics
 are one partial aggregate to at most one row per configured subject, which is
 then broadcast back: its size is bounded by the rule set, not the data.
 
-Moments are derived from sums and counts: for whole and half marks the sums of
-``x`` and ``x*x`` are exact in a double, so mean and deviation do not depend on
-how rows were partitioned, and ranks built on them are reproducible.
+Moments are derived from counts and from decimal sums of ``x`` and ``x*x``, which are exact, so mean
+and deviation do not depend on how rows were partitioned, and ranks built on them are reproducible.
 """
 
 from __future__ import annotations
@@ -68,6 +67,11 @@ def subject_cohorts(cohorts: DataFrame) -> DataFrame:
     return cohorts.select("index_no", "subject", "slot", "part1", "part2", "total")
 
 
+def exact_sum(x: Column) -> Column:
+    """The sum of numbers of up to six decimal places, the same whatever the order of the rows."""
+    return F.sum(x.cast("decimal(18,6)")).cast("double")
+
+
 def subject_stats(spark: SparkSession, cohorts: DataFrame, rules: Rules) -> DataFrame:
     """Per configured subject: n, mean and population deviation of non-NULL totals.
 
@@ -76,7 +80,7 @@ def subject_stats(spark: SparkSession, cohorts: DataFrame, rules: Rules) -> Data
     """
     t = F.col("total")
     sums = cohorts.groupBy("subject").agg(
-        F.count(t).alias("n"), F.sum(t).alias("_s"), F.sum(t * t).alias("_ss"))
+        F.count(t).alias("n"), exact_sum(t).alias("_s"), exact_sum(t * t).alias("_ss"))
     subjects = literal_column(spark, "subject", rules.subject_names)
     joined = subjects.join(F.broadcast(sums), "subject", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")

@@ -48,8 +48,8 @@ REPORTS = {
     "district_results": Report(
         lambda run: reports.district_results(run.ranked, run.tables.exam_districts, run.rules), reports.DISTRICT_RESULTS_ORDER,
         {"stream": "stream", "district": (F.lower, "district")}, ("stream", "district")),
-    "top_island": Report(lambda run: reports.top_island(run.ranked, run.rules), reports.TOP_ISLAND_ORDER, {"stream": "stream"}),
-    "top_district": Report(lambda run: reports.top_district(run.ranked), reports.TOP_DISTRICT_ORDER, {"stream": "stream"}),
+    "top_island": Report(lambda run: reports.top_island(run.composites, run.rules), reports.TOP_ISLAND_ORDER, {"stream": "stream"}),
+    "top_district": Report(lambda run: reports.top_district(run.composites), reports.TOP_DISTRICT_ORDER, {"stream": "stream"}),
     "student_roster": Report(
         lambda run: reports.student_roster(run.students, run.tables.exam_districts, run.rules), ("index_no",),
         {"stream": "stream", "district": "district_ranking"}),

@@ -65,6 +65,7 @@ class ScoringRun:
             getattr(self, name).write.mode("errorifexists").parquet(path)
             # The frames built from now on read the copy.
             self.__dict__[name] = self.spark.read.parquet(path)
-        for name in ("cohorts", "zscores", "composites", "final"):
+        for name in ("cohorts", "zscores", "final"):
             self.__dict__.pop(name, None)
+        self.__dict__["composites"] = self.ranked
         return self

@@ -123,22 +123,32 @@ def entry_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
     moves the clock past its end plus the limit.  ``read_entry_counts`` gives the counts of all
     hours, the open ones too, and takes in entries that files out of order bring after closing.
     """
-    def batch(df: DataFrame, batch_id: int) -> None:
-        def clock(entries: DataFrame):
-            return entries.agg(F.max("received_at")).first()[0]
+    clocks, closed = os.path.join(out, "clock"), os.path.join(out, "closed")
 
-        before = clock(landed(spark, out)) if batch_id else None
-        df.write.parquet(batch_path(os.path.join(out, "entries"), batch_id))
-        now = clock(landed(spark, out))
-        closes = F.date_trunc("hour", "entered_at").cast("timestamp_ntz") + F.expr(f"INTERVAL {limit_hours + 1} HOUR")
-        due = closes <= F.lit(now).cast("timestamp_ntz")
+    def batch(df: DataFrame, batch_id: int) -> None:
+        path = batch_path(os.path.join(out, "entries"), batch_id)
+        df.write.parquet(path)
+        # A batch that is run again must not take its own entries for earlier ones.
+        before = spark.read.parquet(clocks).where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0] if batch_id else None
+        arrived = F.lit(before).cast("timestamp_ntz")
+        spark.read.parquet(path).agg(F.greatest(F.max("received_at"), arrived).alias("clock")).write.parquet(batch_path(clocks, batch_id))
+        now = spark.read.parquet(clocks).where(F.col("batch_id") == batch_id).agg(F.max("clock")).first()[0]
+        # An hour that closes now began so long before the clock; the range lets the scan skip older and newer files.
+        limit = F.expr(f"INTERVAL {limit_hours + 1} HOUR")
+        due = F.date_trunc("hour", "entered_at").cast("timestamp_ntz") + limit <= F.lit(now).cast("timestamp_ntz")
+        due &= F.col("entered_at") < F.lit(now).cast("timestamp_ntz") - limit + F.expr("INTERVAL 1 HOUR")
         if before is not None:
-            due = due & (closes > F.lit(before).cast("timestamp_ntz"))
-        hourly_counts(landed(spark, out).where(due)).write.parquet(batch_path(os.path.join(out, "closed"), batch_id))
+            due &= (F.date_trunc("hour", "entered_at").cast("timestamp_ntz") + limit > arrived) & (F.col("entered_at") > arrived - limit)
+        hourly_counts(landed(spark, out).where(due)).write.parquet(batch_path(closed, batch_id))
 
     return start_stream(once(on_time(read_feed(spark, feed), limit_hours)), checkpoint, trigger or {"availableNow": True}, batch_fn=batch)
 
 
+def read_closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of each hour as it closed; a batch that was written twice counts once."""
+    return spark.read.parquet(os.path.join(out, "closed")).drop("batch_id", "attempt").dropDuplicates(["centre_id", "window_start"])
+
+
 def read_entry_counts(spark: SparkSession, out: str) -> DataFrame:
     return hourly_counts(landed(spark, out))
 
@@ -218,7 +228,7 @@ def live_top_island(spark: SparkSession, students: DataFrame, marks: DataFrame,
 
     current = maintained_marks(spark, students, marks, out)
     run = ScoringRun(_Given(), marks=current)
-    return reports.top_island(run.ranked, run.rules, k)
+    return reports.top_island(run.composites, run.rules, k)
 
 
 def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:

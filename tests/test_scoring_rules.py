@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortrank.operators.reports import top_island
+from cohortrank.operators.scoring import subject_stats
 from cohortrank.plans import jobs
+from cohortrank.plans.scoring import ScoringRun
+from cohortrank.rules import DEFAULT_RULES
+from cohortrank.sources.tables import Tables
 from tests.builders import marks_row, student, write_tables
 
 
@@ -124,8 +129,21 @@ def test_top_k_includes_ties(spark):
     from cohortrank.rules import DEFAULT_RULES
     cols = "name string, index_no long, stream string, subject1 string, subject1_result string, " \
            "subject2 string, subject2_result string, subject3 string, subject3_result string, " \
-           "island_rank int, district_ranking string"
+           "zscore double, district_ranking string"
     data = [("n", i, "MATHS", None, None, None, None, None, None, r, "D") for i, r in
-            enumerate([1, 2, 2, 4, None])]
+            enumerate([1.5, 1.0, 1.0, -0.5, None])]
     out = top_island(spark.createDataFrame(data, cols), DEFAULT_RULES, k=2)
     assert sorted(r.island_rank for r in out.collect()) == [1, 2, 2]
+
+
+def test_fine_marks_give_the_same_statistics_in_any_order(spark):
+    rows = [("maths", round(0.1 * i * 7 % 100, 1)) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "subject string, total double")
+    found = {tuple(subject_stats(spark, frame.orderBy(F.rand(seed)).repartition(seed), DEFAULT_RULES).where("n > 0").first()) for seed in range(1, 7)}
+    assert len(found) == 1
+
+
+def test_low_scores_are_dropped_before_the_shuffle(spark, sf0001):
+    run = ScoringRun(Tables(spark, sf0001))
+    plan = top_island(run.composites, run.rules)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cohortrank.operators import feed
@@ -85,3 +86,20 @@ def test_late_files_and_fast_clocks_lose_nothing(spark, tmp_path):
     closed = spark.read.parquet(out["counts"] + "/closed").select("window_start").collect()
     assert sorted(r[0].day for r in closed) == [1, 2, 9]
     assert sum(r.entries for r in fs.read_operator_activity(spark, out["days"]).collect()) == 6
+
+
+def test_a_batch_stopped_between_its_writes_still_closes_its_hours(spark, tmp_path, monkeypatch):
+    # Made-up entries of three days, each file closing hours of the one before.
+    feed_dir, out, checkpoint = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for d in (1, 3, 5):
+        rows = [(10 * d + h, h, 1, 1, 50.0, dt.datetime(2026, 10, d, h), dt.datetime(2026, 10, d, h, 5), 7, "op", None) for h in range(3)]
+        spark.createDataFrame(rows, MARK_ENTRIES).coalesce(1).write.mode("append").parquet(feed_dir)
+        if d == 3:
+            with monkeypatch.context() as patched:
+                patched.setattr(fs, "hourly_counts", lambda entries: 1 / 0)
+                query = fs.entry_counts_stream(spark, feed_dir, out, checkpoint)
+                with pytest.raises(Exception):
+                    query.awaitTermination()
+        fs.entry_counts_stream(spark, feed_dir, out, checkpoint).awaitTermination()
+    closed = [(r.window_start, r.entries) for r in fs.read_closed_hours(spark, out).collect()]
+    assert sorted(closed) == [(dt.datetime(2026, 10, d, h), 1) for d in (1, 3) for h in range(3)]
