@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrank.functions.frames import scratch_path
-from cohortrank.operators import composite, difficulty, estimates, feed, linkage, marks as marks_ops, models, reports, scoring
+from cohortrank.operators import composite, difficulty, estimates, feed, linkage, marks as marks_ops, models, reports, scoring, stakes
 from cohortrank.plans import exports, release, tables_out
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
@@ -217,6 +217,18 @@ def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return difficulty.subject_difficulty(run.candidates, run.rules)
 
 
+def next_grade_stakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return stakes.next_grade_stakes(run.ranked, run.stats_values, run.rules)
+
+
+def recovered_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the students' stream and district names, store the repaired table and score the cohort with it."""
+    t, path = Tables(spark, tables_dir), scratch_path(spark, "repaired-students")
+    stakes.repaired_students(t.students, t.exam_districts, DEFAULT_RULES).write.parquet(path)
+    return stakes.recovered_candidates(ScoringRun(t, DEFAULT_RULES, students=spark.read.parquet(path)).ranked)
+
+
 # ---- marks snapshot audits -----------------------------------------------
 
 def quarantine_marks(spark: SparkSession, tables_dir: str) -> DataFrame:

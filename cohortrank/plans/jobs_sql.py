@@ -266,6 +266,55 @@ SELECT c.centre_id, c.centre_name, lower(d.district) AS district, c.slug,
 FROM c LEFT JOIN d ON d.district_id = c.district_id
 """
 
+NEXT_GRADE_STAKES_SQL = CTES + """,
+below AS (
+  SELECT z.index_no, z.subject, z.slot, z.total, z.grade, f.stream, f.island_rank, f.s1, f.s2, f.s3, f.z1, f.z2, f.z3, st.mean, st.sd,
+         CASE z.grade WHEN 'AB' THEN 'W' WHEN 'W' THEN 'S' WHEN 'S' THEN 'C' WHEN 'C' THEN 'B' ELSE 'A' END AS next_grade,
+         CASE z.grade WHEN 'AB' THEN min_w WHEN 'W' THEN min_s WHEN 'S' THEN min_c WHEN 'C' THEN min_b ELSE min_a END AS minimum
+  FROM zs z JOIN subjects sj ON sj.subject = z.subject JOIN stats st ON st.subject = z.subject LEFT JOIN final f ON f.index_no = z.index_no
+  WHERE z.total IS NOT NULL AND z.grade <> 'A'),
+supposed AS (
+  SELECT *, ((CASE WHEN s1 IS NULL THEN 0.0 WHEN slot = 1 THEN (minimum - mean) / sd ELSE z1 END
+              + CASE WHEN s2 IS NULL THEN 0.0 WHEN slot = 2 THEN (minimum - mean) / sd ELSE z2 END)
+             + CASE WHEN s3 IS NULL THEN 0.0 WHEN slot = 3 THEN (minimum - mean) / sd ELSE z3 END)
+            / (CAST(s1 IS NOT NULL AS INTEGER) + CAST(s2 IS NOT NULL AS INTEGER) + CAST(s3 IS NOT NULL AS INTEGER)) AS score
+  FROM below),
+asked AS (SELECT DISTINCT stream, score FROM supposed WHERE island_rank IS NOT NULL),
+places AS (
+  SELECT a.stream, a.score, 1 + count(f.index_no) AS place
+  FROM asked a LEFT JOIN final f ON f.stream = a.stream AND f.zscore > a.score GROUP BY a.stream, a.score)
+SELECT s.index_no, s.subject, s.total, s.grade, s.next_grade, s.minimum - s.total AS missing, s.island_rank, CAST(p.place AS INTEGER) AS next_rank
+FROM supposed s LEFT JOIN places p ON s.island_rank IS NOT NULL AND p.stream = s.stream AND p.score = s.score
+"""
+
+
+def _recovered_sql() -> str:
+    def plain(name):
+        return f"lower(regexp_replace({name}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+
+    streams = ", ".join(f"({_q(s.name)})" for s in DEFAULT_RULES.streams)
+    rest = CTES.strip()[len("WITH"):].replace("FROM students s", "FROM repaired s")
+    return f"""
+WITH known_streams(name) AS (VALUES {streams}),
+repaired AS (
+  SELECT t.* REPLACE (
+    CASE WHEN t.subject_group_id IN (SELECT name FROM known_streams) THEN t.subject_group_id
+         ELSE coalesce((SELECT min(name) FROM known_streams k WHERE {plain('k.name')} = {plain('t.subject_group_id')}), t.subject_group_id)
+    END AS subject_group_id,
+    CASE WHEN t.district_ranking IN (SELECT district FROM exam_districts) THEN t.district_ranking
+         ELSE coalesce((SELECT min(district) FROM exam_districts d WHERE {plain('d.district')} = {plain('t.district_ranking')}), t.district_ranking)
+    END AS district_ranking)
+  FROM students t),
+{rest}
+SELECT f.index_no, o.subject_group_id AS stored_stream, f.stream, o.district_ranking AS stored_district, f.district_ranking AS district, f.zscore,
+       subject1, subject1_result, subject2, subject2_result, subject3, subject3_result, island_rank, district_rank
+FROM final f JOIN students o ON o.index_no = f.index_no
+WHERE f.stream IS DISTINCT FROM o.subject_group_id OR f.district_ranking IS DISTINCT FROM o.district_ranking
+"""
+
+
+RECOVERED_CANDIDATES_SQL = _recovered_sql()
+
 RESULT_SLIPS_SQL = CTES + """
 SELECT s.index_no, s.name, s.subject_group_id AS stream, f.index_no IS NOT NULL AS has_result,
        f.subject1, CASE WHEN f.s1 IS NOT NULL THEN f.t1 END AS subject1_total, f.subject1_result,

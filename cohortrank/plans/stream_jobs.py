@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.functions.frames import scratch_path
 from cohortrank.sources.tables import Tables, table_path
-from cohortrank.streaming import backlog
+from cohortrank.streaming import alerts, backlog
 from cohortrank.streaming import feed_streams as fs
 
 
@@ -74,3 +74,11 @@ def stream_backlog_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(base, "out")
     backlog.backlog_stream(spark, _feed(tables_dir), t.students, t.marks, out, os.path.join(base, "checkpoint")).awaitTermination()
     return backlog.read_backlog(spark, out)
+
+
+def stream_grade_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    base = scratch_path(spark, "stream-alerts")
+    sink = os.path.join(base, "alerts")
+    alerts.grade_alerts_stream(spark, _feed(tables_dir), t.students, t.marks, sink, os.path.join(base, "checkpoint")).awaitTermination()
+    return spark.read.schema(alerts.ALERT).parquet(sink)

@@ -55,6 +55,8 @@ CASES = {
     "rescrutiny_outcomes": (jobs.rescrutiny_outcomes, jobs_sql.RESCRUTINY_OUTCOMES_SQL),
     "correction_summary": (jobs.correction_summary, jobs_sql.CORRECTION_SUMMARY_SQL),
     "marking_backlog": (jobs.marking_backlog, jobs_sql.MARKING_BACKLOG_SQL),
+    "next_grade_stakes": (jobs.next_grade_stakes, jobs_sql.NEXT_GRADE_STAKES_SQL),
+    "recovered_candidates": (jobs.recovered_candidates, jobs_sql.RECOVERED_CANDIDATES_SQL),
     "mark_history": (jobs.mark_history, jobs_sql.MARK_HISTORY_SQL),
     "stream_backlog_live": (stream_jobs.stream_backlog_live, jobs_sql.STREAM_BACKLOG_LIVE_SQL),
     "stream_dedupe_entries": (stream_jobs.stream_dedupe_entries, jobs_sql.STREAM_DEDUPE_ENTRIES_SQL),
@@ -69,7 +71,8 @@ CASES = {
 # conflicting keys runs the scoring core and the feed merge.
 ODD_CASES = ["load_tables", "complete_roster", "subject_zscores", "grade_by_percentile", "final_results", "centre_marks",
              "grade_summary", "quarantine_marks", "conflicting_marks", "apply_mark_entries", "corrected_final_results",
-             "stream_entry_counts", "mark_history", "stream_backlog_live"]
+             "stream_entry_counts", "mark_history", "stream_backlog_live",
+             "next_grade_stakes", "recovered_candidates"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
