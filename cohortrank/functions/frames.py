@@ -1,9 +1,11 @@
-"""Small DataFrame helpers: null-safe joins and lineage cuts."""
+"""Small DataFrame helpers: null-safe joins, lineage cuts and independent jobs side by side."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def side_by_side(job: Callable, items: Iterable, at_once: int = 4) -> list:
+    """Run independent Spark jobs from a few threads; the last tasks of one then leave no cores idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(job, items))

@@ -10,11 +10,13 @@ import os
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import slug
+from cohortrank.functions.frames import side_by_side
 from cohortrank.operators import reports
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.sinks.csv_export import export_csv
@@ -86,13 +88,12 @@ def write_reports(run: ScoringRun, root: str, run_id: str, names: Iterable[str]
 
     A column is null where the report isn't split by it.  Groups without rows have no file.
     """
-    listed = None
-    for name in names:
-        files = written_files(write_report(run, name, root, run_id), name).where("rows > 0")
-        split = REPORTS[name].files
-        files = files.select(F.lit(name).alias("report"), *[(F.col(c) if c in split else F.lit(None).cast("string")).alias(c) for c in INDEX], "rows")
-        listed = files if listed is None else listed.unionByName(files)
-    return listed
+    def files(name: str) -> DataFrame:
+        found, split = written_files(write_report(run, name, root, run_id), name), REPORTS[name].files
+        return found.where("rows > 0").select(
+            F.lit(name).alias("report"), *[(F.col(c) if c in split else F.lit(None).cast("string")).alias(c) for c in INDEX], "rows")
+
+    return reduce(DataFrame.unionByName, side_by_side(files, names))
 
 
 def write_centre_sheets(run: ScoringRun, root: str, run_id: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions.frames import scratch_path
 from cohortrank.operators import composite, difficulty, estimates, feed, linkage, marks as marks_ops, models, reports, scoring, stakes
-from cohortrank.plans import exports, release, tables_out
+from cohortrank.plans import exports, release, tables_out, weekly
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.rules import DEFAULT_RULES
 from cohortrank.sources import sql_dump, tables as tables_mod
@@ -278,6 +278,10 @@ def result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes(_run(spark, tables_dir).final, _corrected_run(spark, tables_dir).final)
 
 
+def results_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly.results_by_week(Tables(spark, tables_dir), scratch_path(spark, "weekly"))
+
+
 def rescrutiny_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return feed.rescrutiny_outcomes(t.students, t.marks, t.mark_entries)
