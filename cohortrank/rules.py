@@ -7,7 +7,7 @@ stream changes configuration only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,6 @@ class Rules:
     curve_quotas: tuple[float, ...] = DEFAULT_CURVE_QUOTAS
     parts: tuple[str, str] = ("part1", "part2")
     media_counted: tuple[str, ...] = ("english", "tamil")
-    extra: dict = field(default_factory=dict)
 
     def subject(self, name: str) -> Subject:
         for s in self.subjects:
