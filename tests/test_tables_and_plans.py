@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from cohortrank.plans import jobs
-from cohortrank.sources.tables import SchemaMismatch, read_table
+from cohortrank.plans import exports, jobs
+from cohortrank.plans.scoring import ScoringRun
+from cohortrank.sources.tables import SchemaMismatch, Tables, read_table
 
 
 def test_profile(spark, odd):
@@ -31,25 +32,31 @@ def test_missing_column_fails(spark, tmp_path):
         read_table(spark, path, "exam_centres")
 
 
+def plan_of(spark, folder, name):
+    """The plan that computes a job's rows, before they are written."""
+    run = ScoringRun(Tables(spark, folder))
+    rows = exports.REPORTS[name].rows(run) if name in exports.REPORTS else run.final if name == "final_results" else getattr(jobs, name)(spark, folder)
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["final_results", "grade_summary", "centre_marks", "apply_mark_entries"])
 def test_no_python_in_plan(spark, sf0001, name):
-    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(spark, sf0001, name)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_filters_and_pruning_reach_scan(spark, sf0001):
-    df = jobs.top_district(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(spark, sf0001, "top_district")
     assert "PushedFilters" in plan
     students_scan = [line for line in plan.splitlines() if "students.parquet" in line]
     assert students_scan and all("school" not in line for line in students_scan)
 
 
-@pytest.mark.parametrize("name", ["final_results", "grade_by_percentile", "top_island"])
+@pytest.mark.parametrize("name", ["final_results", "grade_by_percentile", "district_results"])
 def test_score_windows_are_bucketed(spark, sf0001, name):
     """Windows that order scores always partition by a score bucket as well; windows
     partitioned by stream alone only run over the small table of bucket totals."""
-    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(spark, sf0001, name)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     for line in windows:
