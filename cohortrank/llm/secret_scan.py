@@ -85,11 +85,18 @@ def find(text: str, ratios: np.ndarray) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found.sort()
+    unknown, at, covered = [], 0, 0
     for m in TOKEN.finditer(text):
-        c = codes(m[0])
-        if ratios[c[:-1], c[1:]].mean() >= LEAST_RATIO and all(m.end() <= s or e <= m.start() for s, _, e in found):
-            found.append((m.start(), 3, m.end()))
-    return sorted(found)
+        # Tokens come in order, so each known span is passed once: those before the token's end reach to ``covered``.
+        while at < len(found) and found[at][0] < m.end():
+            covered = max(covered, found[at][2])
+            at += 1
+        if covered <= m.start():
+            c = codes(m[0])
+            if ratios[c[:-1], c[1:]].mean() >= LEAST_RATIO:
+                unknown.append((m.start(), 3, m.end()))
+    return sorted(found + unknown)
 
 
 def secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text", mask: str | None = None) -> DataFrame:

@@ -116,6 +116,23 @@ def test_secret_forms_and_random_strings():
     assert secret_scan.find("token:secret: abcdefgh", ratios) == [(0, 0, 12)]
 
 
+def test_tokens_beside_and_inside_known_forms():
+    # Made-up credentials.
+    rng = random.Random(8)
+    ratios = secret_scan.markov(secret_scan.random_strings()) - secret_scan.markov(secret_scan.identifiers(["value", "table", "user"]))
+    parts = ["token=", "AKIA", "0123456789abcdef" * 2, "q7Rk2VbN9wXzT4mLp8sYd3Fh", " ", "/", "é", "Z9" * 9, "\n", "user_table_value_2024"]
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        found = secret_scan.find(text, ratios)
+        known = [x for x in found if x[1] != 3]
+        want = []
+        for m in secret_scan.TOKEN.finditer(text):
+            c = secret_scan.codes(m[0])
+            if ratios[c[:-1], c[1:]].mean() >= secret_scan.LEAST_RATIO and all(m.end() <= s or e <= m.start() for s, _, e in known):
+                want.append((m.start(), 3, m.end()))
+        assert found == sorted(known + want)
+
+
 def test_random_keys_of_letters_alone_are_found(sf001):
     # Made-up keys.
     rng, rows = random.Random(4), pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()
