@@ -86,25 +86,54 @@ def test_likeness_of_texts_that_repeat_a_gram_very_often():
     assert multiset_hash.likeness(long, shorter)[0] > 0.9
 
 
-def test_forward_pass_sums_all_segmentations():
-    keys = np.array(sorted(int.from_bytes(p, "little") | len(p) << 56 for p in (b" ", b"a", b"b", b"ab", b" a", b"aba")), np.uint64)
-    chance = np.random.default_rng(1).random((len(keys) + 1, 2))
-    chance[-1] = 0
-    models = language_id.PieceModels(keys, ["x", "y"], chance)
-
-    def total(word):
-        if not word:
-            return np.ones(2)
-        out = np.zeros(2)
-        for n in range(1, len(word) + 1):
-            key = int.from_bytes(word[:n], "little") | n << 56 if n <= 7 else 0
-            if key in keys.tolist():
-                out += chance[keys.tolist().index(key)] * total(word[n:])
-        return out
-
-    hashes, words, length, _, _ = language_id.distinct_words(strings(["ab aba b", "ABBA abab"]))
-    want = [np.log(total(w[:n].tobytes())) for w, n in zip(words, length)]
-    assert len(hashes) == 5 and np.allclose(models.score(words, length), want)
+def plain_sums(word, chance):
+    """Probability of all segmentations up to each place of a word, by definition."""
+    total = [np.ones(2)]
+    for end in range(1, len(word) + 1):
+        total.append(sum(total[at] * chance[word[at:end]] for at in range(end) if word[at:end] in chance))
+    return total
+
+
+@pytest.mark.parametrize("block", [language_id.BLOCK_BYTES, 8])
+def test_forward_pass_sums_all_segmentations(monkeypatch, block):
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", block)
+    longer = {b"ab", b" a", b"aba", b"bababababab", "漢字".encode(), "字漢字".encode(), "é漢".encode()[1:4]}
+    pieces = language_id.Pieces(longer | {bytes([i]) for i in range(256)})
+    rng = np.random.default_rng(1)
+    chance = {p: 0.1 + rng.random(2) for p in sorted(longer | {bytes([i]) for i in range(256)})}
+    models = language_id.PieceModels(pieces, ["x", "y"], np.log([chance[p] for p in sorted(chance)]))
+    rows = ["ab aba b", "ABBA abab", "ab" * 30, "漢字" * 12 + "é漢字漢", "", "1 2", *texts(50, "ab漢字é ")]
+    _, data, starts, ends, row, owner = language_id.distinct_words(strings(rows))
+    words = [b" " + data[i:j].tobytes() for i, j in zip(starts, ends)]
+    assert [[words[r][1:].decode() for r in row[owner == i]] for i in range(len(rows))] == [re.findall(r"[a-z\x80-\uffff]+", t.lower()) for t in rows]
+    assert np.allclose(models.score(data, starts, ends), [np.log(plain_sums(w, chance)[-1]) for w in words])
+
+
+def test_expected_uses_of_pieces():
+    longer = {b"ab", b" a", b"aba"}
+    pieces = language_id.Pieces(longer | {bytes([i]) for i in range(256)})
+    chance = {p: np.array([0.1 + len(p) / 10, 0.5 / len(p)]) for p in sorted(longer | {bytes([i]) for i in range(256)})}
+    words, weight = [b" abab", b" ba"], np.array([[1.0, 2.0], [3.0, 0.0]])
+    want = {p: np.zeros(2) for p in chance}
+
+    def cuts(word):
+        return [[]] if not word else [[word[:n], *rest] for n in range(1, len(word) + 1) if word[:n] in chance for rest in cuts(word[n:])]
+
+    for word, w in zip(words, weight):
+        likely = [np.prod([chance[p] for p in cut], axis=0) for cut in cuts(word)]
+        for cut, p in zip(cuts(word), likely):
+            for piece in cut:
+                want[piece] += w * p / sum(likely)
+    data = np.frombuffer(b"".join(words), np.uint8)
+    got = language_id.Segmentations(pieces, data, np.array([0, 5, 8])).expected(np.log([*chance.values()]), weight)
+    assert np.allclose(got, [*want.values()])
+
+
+def test_a_very_long_word_keeps_its_score_finite():
+    pieces = language_id.Pieces({b"ab", b"ba"} | {bytes([i]) for i in range(256)})
+    models = language_id.PieceModels(pieces, ["x"], np.full((258, 1), -12.0))
+    _, data, starts, ends, _, _ = language_id.distinct_words(strings(["ab" * 20_000]))
+    assert np.isfinite(models.score(data, starts, ends)).all()
 
 
 def test_secret_forms_and_random_strings():
