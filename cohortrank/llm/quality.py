@@ -5,7 +5,7 @@ the forms around it in a training sample, so forms used alike lie close together
 the mean of its words' vectors; a network of two layers turns that into a probability, which a
 temperature fitted on rows kept aside calibrates.
 
-A form is the word itself if it is frequent, else its shape: the kinds of its first two and last
+A form is the word itself if the sample holds it, else its shape: the kinds of its first two and last
 characters and its closing punctuation.  A word that repeats the one before it has a form of its own.
 """
 
@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from cohortrank.llm import buffers, samples
 
-DIMENSIONS, FREQUENT, HIDDEN, EPOCHS = 48, 2000, 24, 400
+DIMENSIONS, HIDDEN, EPOCHS = 48, 24, 400
+#: Bound on the words with vectors of their own, which every task holds; a sample of more keeps the most frequent.
+MOST_WORDS = 200_000
 POOLED_TEXTS = 100
 SAMPLE_PER_LABEL = 1500
 
@@ -57,12 +59,12 @@ def index_vectors(forms: np.ndarray) -> np.ndarray:
 
 
 class WordVectors:
-    """Vectors of frequent words and of all shapes in a sample; a shape not met there has a zero vector."""
+    """Vectors of all words and shapes in a sample; a shape not met there has a zero vector."""
 
     def __init__(self, texts: pa.Array):
         words, shape, owner = forms(texts)
         found, count = np.unique(words, return_counts=True)
-        self.words = np.sort(found[np.argsort(-count, kind="stable")[:FREQUENT]])
+        self.words = np.sort(found[np.argsort(-count, kind="stable")[:MOST_WORDS]])
         self.shapes = np.unique(shape)
         self.vectors = np.zeros((len(self.words) + len(self.shapes) + 1, DIMENSIONS), np.float32)
         if len(words):
