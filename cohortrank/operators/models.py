@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import pick_slot, subject_total
+from cohortrank.functions.frames import scratch_path
 
 HOLDOUT_MOD = 5
 
@@ -92,13 +93,54 @@ def _in_range(c: Column) -> Column:
     return c.between(0, 100)
 
 
-def fit_imputer(examples: DataFrame):
-    cat_stages, vecs = _categorical(["_subject", "_subject_group_id", "_medium", "_centre_id", "_part"])
-    numeric = ["present", "_other1", "_other1_missing", "_other2", "_other2_missing"]
-    pipe = Pipeline(stages=cat_stages + [
-        VectorAssembler(inputCols=vecs + numeric, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="hidden", maxIter=30, maxDepth=4, seed=7)])
-    return pipe.fit(examples)
+#: Marks at which the imputer's line in a numeric feature may bend.
+KNOTS = (20.0, 40.0, 60.0, 80.0)
+#: A centre's mean mark counts as if it had so many more candidates with the overall mean.
+CENTRE_PRIOR = 20
+
+
+class Imputer:
+    """A regression of the hidden part, with the mean mark of each centre as one of its features.
+
+    Centres grow with the cohort, so each is one number in a joined table, not a column of its own.
+    The rest is fitted in one pass, from sums whose size depends on the number of features alone.
+    """
+
+    def __init__(self, centres: DataFrame, overall: float):
+        self.centres, self.overall = centres, overall
+        self.model = None
+
+    def features(self, examples: DataFrame) -> DataFrame:
+        rows = examples.join(self.centres, "_centre_id", "left")
+        bent = [F.greatest(F.col(c) - k, F.lit(0.0)) for c in ("present", "_other1", "_other2") for k in KNOTS]
+        alone = [F.col("present") * F.col(f"_other{n}_missing") for n in (1, 2)]
+        second = F.when(F.col("_part") == "part2", F.col("present")).otherwise(0.0)
+        return rows.select("*", F.coalesce("_centre_mean", F.lit(self.overall)).alias("_centre"), array_to_vector(F.array(*bent, *alone, second)).alias("_bent")) \
+            .drop("_centre_mean")
+
+    def fit(self, examples: DataFrame) -> "Imputer":
+        names = ["_subject", "_subject_group_id", "_medium", "_part"]
+        indexed, vectors = [f"{c}_ix" for c in names], [f"{c}_vec" for c in names]
+        numeric = ["present", "_other1", "_other1_missing", "_other2", "_other2_missing", "_centre", "_bent"]
+        self.model = Pipeline(stages=[
+            StringIndexer(inputCols=names, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep"),
+            VectorAssembler(inputCols=vectors + numeric, outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="hidden", solver="normal", regParam=1e-6)]).fit(self.features(examples))
+        return self
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        return self.model.transform(self.features(examples))
+
+
+def fit_imputer(examples: DataFrame) -> Imputer:
+    """Train on examples whose hidden part is known; the centres' means are written to the session's checkpoint folder."""
+    path = scratch_path(examples.sparkSession, "centre-means")
+    examples.groupBy("_centre_id").agg(F.sum("hidden").alias("total"), F.count("hidden").alias("n")).write.parquet(path)
+    sums = examples.sparkSession.read.parquet(path)
+    overall = sums.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+    mean = (F.col("total") + CENTRE_PRIOR * overall) / (F.col("n") + CENTRE_PRIOR)
+    return Imputer(sums.select("_centre_id", mean.alias("_centre_mean")), overall).fit(examples)
 
 
 def impute_missing_part(cohort_wide: DataFrame, holdout: Column | None = None) -> DataFrame:

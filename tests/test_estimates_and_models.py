@@ -138,3 +138,20 @@ def test_imputation_beats_mean(spark, sf001):
     assert mae <= 0.8 * base
     out = jobs.impute_missing_part(spark, sf001).collect()
     assert out and all(0 <= r.predicted <= 100 for r in out)
+
+
+def test_imputer_learns_centres_without_a_feature_for_each(spark):
+    from cohortrank.operators import models
+
+    def made_up(centres):
+        centre = F.col("id") % centres
+        present = (F.col("id") * 37 % 61).cast("double")
+        names = [F.lit("x").alias(c) for c in ("_subject", "_subject_group_id", "_medium", "_part")]
+        other = [F.lit(0.0).alias(c) for c in ("_other1", "_other1_missing", "_other2", "_other2_missing")]
+        return spark.range(200 * centres).select(*names, *other, centre.cast("string").alias("_centre_id"), present.alias("present"),
+                                                 (present / 2 + centre % 2 * 20).alias("hidden"))
+
+    few, many = (models.fit_imputer(made_up(n)) for n in (4, 60))
+    assert few.model.stages[-1].numFeatures == many.model.stages[-1].numFeatures
+    error = many.transform(made_up(60)).agg(F.avg(F.abs(F.col("prediction") - F.col("hidden")))).first()[0]
+    assert error < 1
