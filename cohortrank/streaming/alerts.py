@@ -3,6 +3,9 @@
 For each subject of a candidate the state holds the marks of both parts with the entries that set
 them, and so the grade.  An entry that was keyed before the one in force, or a copy of it, changes
 nothing, so copies need no list of entries seen.
+
+Candidates are dealt into a fixed number of buckets.  A batch calls Python once for each bucket, not
+for each candidate and subject, and a bucket's candidates share one row of state.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from cohortrank.rules import ABSENT, DEFAULT_RULES, GRADES, Rules
 from cohortrank.streaming.feed_streams import read_feed, start_stream
 
 ALERT = "entry_id long, index_no long, subject string, received_at timestamp_ntz, old_grade string, new_grade string"
-#: For each part: when its mark was keyed (microseconds), by which entry, and the mark.
-STATE = ", ".join(f"keyed{p} long, entry{p} long, mark{p} double" for p in (1, 2))
+#: Buckets of candidates.  A stream's state depends on it, so it may only change for new checkpoints.
+BUCKETS = 4096
+#: A bucket's papers, and for each part: when its mark was keyed (microseconds), by which entry, and the mark.
+STATE = "index_no array<long>, subject array<string>, " + ", ".join(
+    f"keyed{p} array<long>, entry{p} array<long>, mark{p} array<double>" for p in (1, 2))
 
 
 def grade(subject: str, marks: list[float | None], rules: Rules) -> str:
@@ -42,25 +48,31 @@ def grade_alerts_stream(spark: SparkSession, feed: str, students: DataFrame, mar
     papers = cohorts.select("index_no", "slot", "subject", "part1", "part2")
     entries = read_feed(spark, feed).where(F.col("entered_at").isNotNull() & F.col("part").between(1, 2))
     keyed = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', entered_at)")
+    bucket = F.pmod(F.xxhash64("index_no"), F.lit(BUCKETS)).alias("bucket")
     arrived = entries.join(papers, ["index_no", "slot"]).select(
-        "index_no", "subject", "entry_id", "part", "mark", keyed.alias("keyed"), "received_at", "part1", "part2")
+        bucket, "index_no", "subject", "entry_id", "part", "mark", keyed.alias("keyed"), "received_at", "part1", "part2")
 
     def alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(frames).sort_values(["received_at", "entry_id"])
-        number = lambda x: None if pd.isna(x) else float(x)
-        first = rows.iloc[0]
-        held = list(state.get) if state.exists else [None, None, number(first.part1), None, None, number(first.part2)]
-        index_no, subject = key
-        now, out = grade(subject, [held[2], held[5]], rules), []
-        for r in rows.itertuples():
-            at = 3 * (r.part - 1)
-            if held[at] is None or (r.keyed, r.entry_id) > (held[at], held[at + 1]):
-                held[at:at + 3] = int(r.keyed), int(r.entry_id), number(r.mark)
-                before, now = now, grade(subject, [held[2], held[5]], rules)
-                if now != before:
-                    out.append((r.entry_id, index_no, subject, r.received_at, before, now))
-        state.update(tuple(held))
-        yield pd.DataFrame(out, columns=["entry_id", "index_no", "subject", "received_at", "old_grade", "new_grade"])
+        number = lambda x: None if pd.isna(x) else x
+        papers = {(index_no, subject): list(held) for index_no, subject, *held in zip(*state.get)} if state.exists else {}
+        at, grades = [], []
+        columns = ("index_no", "subject", "entry_id", "part", "mark", "keyed", "part1", "part2")
+        for i, (index_no, subject, entry, part, mark, keyed, part1, part2) in enumerate(zip(*[rows[c].tolist() for c in columns])):
+            held = papers.get((index_no, subject))
+            if held is None:
+                held = papers[index_no, subject] = [None, None, number(part1), None, None, number(part2)]
+            p = 3 * (part - 1)
+            if held[p] is None or (keyed, entry) > (held[p], held[p + 1]):
+                before = grade(subject, [held[2], held[5]], rules)
+                held[p:p + 3] = keyed, entry, number(mark)
+                after = grade(subject, [held[2], held[5]], rules)
+                if after != before:
+                    at.append(i)
+                    grades.append((before, after))
+        state.update(tuple(map(list, zip(*[(*paper, *held) for paper, held in papers.items()]))))
+        found = rows.iloc[at][["entry_id", "index_no", "subject", "received_at"]]
+        yield found.assign(old_grade=[g[0] for g in grades], new_grade=[g[1] for g in grades])
 
-    found = arrived.groupBy("index_no", "subject").applyInPandasWithState(alerts, ALERT, STATE, "append", GroupStateTimeout.NoTimeout)
+    found = arrived.groupBy("bucket").applyInPandasWithState(alerts, ALERT, STATE, "append", GroupStateTimeout.NoTimeout)
     return start_stream(found, checkpoint, trigger or {"availableNow": True}, sink=sink)

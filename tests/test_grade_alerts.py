@@ -33,3 +33,12 @@ def test_alerts_equal_a_replay(spark, odd, tmp_path):
         pq.write_table(part, os.path.join(feed_dir, f"part-{i}.parquet"))
         alerts.grade_alerts_stream(spark, feed_dir, t.students, t.marks, sink, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted(map(tuple, spark.read.parquet(sink).collect())) == sorted(want) and want
+
+
+def test_many_candidates_share_a_row_of_state(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    query = alerts.grade_alerts_stream(spark, os.path.join(odd, "mark_entries.parquet"), t.students, t.marks, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    state = sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+    papers = t.mark_entries.where("entered_at is not null").join(t.students, "index_no", "left_semi").select("index_no", "slot").distinct().count()
+    assert 0 < state < papers / 2 and state <= alerts.BUCKETS
