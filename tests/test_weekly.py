@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from cohortrank.plans import jobs_sql
+from cohortrank.operators.marks import candidate_marks
+from cohortrank.plans import jobs_sql, scoring as scoring_plan, weekly
 from cohortrank.plans.weekly import results_by_week
 from cohortrank.sources.tables import Tables
 from tests.compare import duck
@@ -42,3 +43,11 @@ def test_movements_equal_a_comparison_of_each_week(spark, odd, tmp_path):
             assert (r.ranked, r.regraded) == (b.island_rank.notna().sum(), (a[grades] != b[grades]).any(axis=1).sum())
             assert r.top_changed == ((a.island_rank <= 20) != (b.island_rank <= 20)).sum()
             assert r.largest_move == move.max() and r.mean_move == pytest.approx(move.mean())
+
+
+def test_the_feed_is_merged_once_for_all_weeks(spark, odd, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(weekly, "candidate_marks", lambda *tables: merged.append(1) or candidate_marks(*tables))
+    monkeypatch.setattr(scoring_plan.marks_ops, "candidate_marks", lambda *tables: merged.append(1) or candidate_marks(*tables))
+    weeks = weekly.write_weekly_results(Tables(spark, odd), str(tmp_path / "weeks"))
+    assert weeks.count() > 1 and len(merged) == 1
