@@ -64,3 +64,17 @@ def test_score_windows_are_bucketed(spark, sf0001, name):
         if "zscore" in order or "total" in order:
             assert "_bucket" in partition, line
     assert " rank(" not in plan and "ntile(" not in plan
+
+
+@pytest.mark.parametrize("name", ["result_changes"])
+def test_scores_start_from_stored_marks(spark, sf0001, name):
+    """Scores and ranks read the marks many times, so the marks are joined to the students once and stored."""
+    read = getattr(jobs, name)(spark, sf0001).inputFiles()
+    assert read and not [f for f in read if "marks.parquet" in f or "students.parquet" in f]
+
+
+def test_filter_on_a_score_is_short(spark, sf0001):
+    """A filter repeats the whole expression of a score; a long one is too much code for the JVM to compile."""
+    scored = ScoringRun(Tables(spark, sf0001)).composites.where("zscore is not null").select("zscore")
+    filters = [line for line in scored._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert sum(line.count("element_at") for line in filters) <= 10
