@@ -33,20 +33,21 @@ def next_grade_stakes(ranked: DataFrame, stats: dict[str, tuple[float | None, fl
     """
     means = {k: F.lit(v[0]).cast("double") for k, v in stats.items()}
     sds = {k: F.lit(v[1]).cast("double") for k, v in stats.items()}
-    subjects = {n: stream_slot_subject(F.col("subject_group_id"), n, rules) for n in SLOTS}
-    slots = []
-    for n in SLOTS:
-        total = subject_total(F.col(f"subject{n}_part1"), F.col(f"subject{n}_part2"))
-        slots.append(F.struct(F.lit(n).alias("slot"), subjects[n].alias("subject"), total.alias("total"), next_grade(subjects[n], total, rules).alias("next")))
-    rows = ranked.select("*", F.explode(F.array(*slots)).alias("s")).where("s.next is not null")
-    supposed = zscore(F.col("s.next.minimum"), lookup(means, F.col("s.subject")), lookup(sds, F.col("s.subject")))
+    totals = [subject_total(F.col(f"subject{n}_part1"), F.col(f"subject{n}_part2")).alias(f"total{n}") for n in SLOTS]
+    subjects = [stream_slot_subject(F.col("subject_group_id"), n, rules).alias(f"sat{n}") for n in SLOTS]
+    students = ranked.select("index_no", "stream", "island_rank", "zscore", *[f"subject{n}_z" for n in SLOTS], *subjects, *totals)
+    slots = [F.struct(F.lit(n).alias("slot"), F.col(f"sat{n}").alias("subject"), F.col(f"total{n}").alias("total"),
+                      next_grade(F.col(f"sat{n}"), F.col(f"total{n}"), rules).alias("next")) for n in SLOTS]
+    rows = students.select("*", F.explode(F.array(*slots)).alias("s")).where("s.next is not null")
+    rows = rows.withColumn("changed", zscore(F.col("s.next.minimum"), lookup(means, F.col("s.subject")), lookup(sds, F.col("s.subject"))))
     # Added in slot order, as the real composites are, so equal totals give equal scores.
-    terms = [F.when(F.col("s.slot") == n, supposed).when(subjects[n].isNull(), 0.0).otherwise(F.col(f"subject{n}_z")) for n in SLOTS]
-    used = sum(subjects[n].isNotNull().cast("int") for n in SLOTS)
+    terms = [F.when(F.col("s.slot") == n, F.col("changed")).when(F.col(f"sat{n}").isNull(), 0.0).otherwise(F.col(f"subject{n}_z")) for n in SLOTS]
+    used = sum(F.col(f"sat{n}").isNotNull().cast("int") for n in SLOTS)
     rows = rows.select("index_no", "stream", "island_rank", "s.subject", "s.total", "s.next",
                        F.when(F.col("island_rank").isNotNull(), ((terms[0] + terms[1]) + terms[2]) / used).alias("supposed"))
+    # Whoever has a rank has every score, so each supposed score of theirs exists too.
     real = score_counts(ranked.where(F.col("island_rank").isNotNull()), ["stream"], "zscore", "n")
-    asked = rows.where("supposed is not null").select("stream", F.col("supposed").alias("zscore"), F.lit(0).cast("long").alias("n"))
+    asked = rows.where("island_rank is not null").select("stream", F.col("supposed").alias("zscore"), F.lit(0).cast("long").alias("n"))
     scores = real.unionByName(asked).groupBy("stream", "zscore").agg(F.sum("n").alias("n"))
     ranks = rank_distinct(scores, ["stream"], "zscore", "n", "next_rank").withColumnRenamed("zscore", "supposed")
     return join_null_safe(rows, ranks, ["stream", "supposed"], "left").select(

@@ -66,7 +66,7 @@ def test_score_windows_are_bucketed(spark, sf0001, name):
     assert " rank(" not in plan and "ntile(" not in plan
 
 
-@pytest.mark.parametrize("name", ["result_changes"])
+@pytest.mark.parametrize("name", ["result_changes", "next_grade_stakes"])
 def test_scores_start_from_stored_marks(spark, sf0001, name):
     """Scores and ranks read the marks many times, so the marks are joined to the students once and stored."""
     read = getattr(jobs, name)(spark, sf0001).inputFiles()
