@@ -4,12 +4,13 @@ import csv
 import glob
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortrank.plans import exports, jobs, tables_out
 from cohortrank.plans.scoring import ScoringRun
-from cohortrank.sinks.csv_export import export_csv
+from cohortrank.sinks.csv_export import export_csv, export_positioned_csv, runs_in_order, with_positions
 from cohortrank.sinks.tables import committed_versions
 from cohortrank.sources.tables import Tables
 from tests.builders import marks_row, student, write_tables
@@ -36,6 +37,25 @@ def test_groups_order_and_quoting(spark, tmp_path):
     assert raw.startswith('"g1","1"')
 
 
+def test_sorted_runs_leave_in_order():
+    # One batch holds the end of the last run and the whole first one.
+    schema = pa.schema({"n": pa.int64(), "_position": pa.int64()})
+    batches = [pa.RecordBatch.from_pydict({"n": at, "_position": at}, schema) for at in ([93, 94, 1, 2], [], [90, 91, 92], [50])]
+    assert [n for b in runs_in_order(iter(batches)) for n in b.to_pydict()["n"]] == [1, 2, 50, 90, 91, 92, 93, 94]
+
+
+def test_long_files_equal_files_sorted_by_one_task(spark, tmp_path):
+    # Made-up groups, one with characters that a folder's name can't hold.
+    df = spark.range(5000).selectExpr("if(id % 3 = 0, 'a/b=c', 'plain') as grp", "id * 7919 % 5003 as n", "if(id % 5 = 0, null, 'x, y') as name")
+    order = [F.col("grp"), F.col("n").desc()]
+    with_positions(df, order).write.option("maxRecordsPerFile", 700).parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert len(stored.inputFiles()) > 5
+    paths = [export_positioned_csv(stored, str(tmp_path), "long", "demo", ["grp"]), export_csv(df, str(tmp_path), "short", "demo", ["grp"], order)]
+    long, short = [{os.path.basename(os.path.dirname(f)): read_csv(f) for f in glob.glob(os.path.join(p, "*", "*.csv"))} for p in paths]
+    assert long == short and len(long) == 2 and sum(map(len, long.values())) == 5002
+
+
 @pytest.fixture(scope="module")
 def written(spark, odd, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("reports"))
