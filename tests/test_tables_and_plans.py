@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from cohortrank.operators import marks
 from cohortrank.plans import exports, jobs
 from cohortrank.plans.scoring import ScoringRun
 from cohortrank.sources.tables import SchemaMismatch, Tables, read_table
+from tests.builders import marks_row, student, write_tables
 
 
 def test_profile(spark, odd):
@@ -45,6 +47,17 @@ def test_no_python_in_plan(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_no_task_holds_all_candidates(spark, tmp_path):
+    """Joins by candidate read stored tables, whose few columns look small, without sending them whole to every task."""
+    folder = write_tables(spark, str(tmp_path / "t"), exam_centres=[(1, "Oak Hall", 1)], exam_districts=[(1, "Alpha", "1")],
+                          students=[student(i, "MATHS") for i in range(1, 9)], marks=[marks_row(i, *[40 + i] * 6) for i in range(1, 9)])
+    run = ScoringRun(Tables(spark, folder)).keep(str(tmp_path / "frames"), ranked_columns=exports.RANKED_COLUMNS)
+    for rows in (exports.REPORTS["ranked_marks_sheet"].rows(run), marks.quarantine_marks(run.students, run.marks),
+                 marks.usable_marks(run.marks, run.students)):
+        joins = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [index_no" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_filters_and_pruning_reach_scan(spark, sf0001):
     plan = plan_of(spark, sf0001, "top_district")
     assert "PushedFilters" in plan
